@@ -22,6 +22,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +71,14 @@ class LoadResult:
         return self.offered - self.inserted
 
 
+def _observed(obs: Observation):
+    """Metrics of a finished action, or None when the action reported none."""
+    try:
+        return obs.get
+    except Exception:
+        return None
+
+
 class Warehouse:
     """Reads and writes the star under ``root``."""
 
@@ -153,7 +162,7 @@ class Warehouse:
         row = [(load_id, step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reserved_upto, offered, inserted)]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("_load_log"))
 
-    def _id_high_water(self) -> int:
+    def id_high_water(self) -> int:
         """Largest fact id ever reserved (or stored, for tables loaded elsewhere)."""
         log = self.load_log()
         reserved = log.agg(F.max("reserved_upto")).first()[0]
@@ -192,6 +201,13 @@ class Warehouse:
         whose key is not stored.  The end state equals loading the landing days
         one by one, and loading the same rows again changes nothing.
         """
+        processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._load(processed, load_date, validate)
+        finally:
+            processed.unpersist()
+
+    def _load(self, processed: DataFrame, load_date, validate: bool) -> LoadResult:
         hub, partners, dates = self.plan_dimensions(processed, load_date)
         if validate:
             violations = checks.column_violations(processed, hub, partners, dates)
@@ -211,7 +227,7 @@ class Warehouse:
         )
         candidates = facts.first_arrivals(facts.project_facts(resolved))
         new = facts.unseen(candidates, star.fact)
-        high = self._id_high_water()
+        high = self.id_high_water()
         reserve = high + (self._partition_bound() << _PARTITION_BITS) + 1
         self._log(load_id, "reserve", reserved_upto=reserve)
         rows = facts.fact_rows(facts.with_event_ids(new, high))
@@ -225,10 +241,16 @@ class Warehouse:
             .partitionBy("date_key")
             .parquet(self._path("fact_shipment_events"))
         )
-        stats = obs.get
-        inserted = int(stats.get("inserted") or 0)
-        top = stats.get("max_id")
-        offered = int(offered_obs.get.get("offered") or 0)
+        stats = _observed(obs)
+        if stats is None:
+            # No task produced metrics (nothing to write): count from the table,
+            # where row-group statistics on event_id skip older files.
+            new_rows = self.fact().where(F.col("event_id") > F.lit(high))
+            stats = new_rows.agg(F.count(F.lit(1)).alias("inserted"), F.max("event_id").alias("max_id")).first()
+        inserted = int(stats["inserted"] or 0)
+        top = stats["max_id"]
+        seen = _observed(offered_obs)
+        offered = int(seen["offered"] or 0) if seen is not None else processed.count()
         self._log(
             load_id, "fact", reserved_upto=max(reserve, int(top or 0)), offered=offered, inserted=inserted
         )

@@ -23,7 +23,7 @@ from parcelmart.sources.landing import read_landed_day, read_landed_range
 from parcelmart.sources.zones import read_zone, write_days
 
 # Lineage columns kept in the processed zone: they order arrivals for the load.
-LINEAGE = ("landing_date", "source_file", "line_no")
+LINEAGE = ("landing_date", "source_file", "line_no", "event_time_text")
 
 
 def kept_rows(valid: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def write_outputs(raw: DataFrame, processed_root: str, quarantine_root: str, sel
         )
         write_days(processed, processed_root, selected_days)
         quarantined = tagged.filter(F.col("quarantine_reason") != "").select(
-            *EVENT_FIELDS, "quarantine_reason", *LINEAGE
+            *EVENT_FIELDS, "quarantine_reason", "landing_date", "source_file", "line_no"
         )
         bad = Observation("quarantined")
         write_days(quarantined.observe(bad, F.count(F.lit(1)).alias("n")), quarantine_root, selected_days)
