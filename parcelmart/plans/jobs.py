@@ -374,3 +374,16 @@ def load_day(spark: SparkSession, input_dir: str) -> DataFrame:
     first = first_landing_day(_raw(spark, input_dir))
     wh = pipeline.new_warehouse(spark, input_dir, "day-star")
     return load_one_day(wh, processed, first)
+
+
+# ------------------------------------------------------------- partner feed text
+def landing_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    from parcelmart.operators import feed
+
+    return feed.file_audit(read_table(spark, input_dir, "landing_lines"))
+
+
+def raw_field_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
+    from parcelmart.operators import feed
+
+    return feed.field_inventory(read_table(spark, input_dir, "landing_lines"))

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from parcelmart import schemas as S
 from parcelmart.operators import checks, dimensions, facts
-from parcelmart.session import list_dir, path_exists
+from parcelmart.session import list_dir, observed, path_exists
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -71,14 +71,6 @@ class LoadResult:
         return self.offered - self.inserted
 
 
-def _observed(obs: Observation):
-    """Metrics of a finished action, or None when the action reported none."""
-    try:
-        return obs.get
-    except Exception:
-        return None
-
-
 class Warehouse:
     """Reads and writes the star under ``root``."""
 
@@ -241,7 +233,7 @@ class Warehouse:
             .partitionBy("date_key")
             .parquet(self._path("fact_shipment_events"))
         )
-        stats = _observed(obs)
+        stats = observed(obs)
         if stats is None:
             # No task produced metrics (nothing to write): count from the table,
             # where row-group statistics on event_id skip older files.
@@ -249,7 +241,7 @@ class Warehouse:
             stats = new_rows.agg(F.count(F.lit(1)).alias("inserted"), F.max("event_id").alias("max_id")).first()
         inserted = int(stats["inserted"] or 0)
         top = stats["max_id"]
-        seen = _observed(offered_obs)
+        seen = observed(offered_obs)
         offered = int(seen["offered"] or 0) if seen is not None else processed.count()
         self._log(
             load_id, "fact", reserved_upto=max(reserve, int(top or 0)), offered=offered, inserted=inserted

@@ -20,6 +20,7 @@ from parcelmart.operators.enrich import enrich
 from parcelmart.operators.quality import tag_reasons
 from parcelmart.schemas import EVENT_FIELDS, PROCESSED_COLUMNS, TEXT_KEY
 from parcelmart.sources.landing import read_landed_day, read_landed_range
+from parcelmart.session import observed
 from parcelmart.sources.zones import read_zone, write_days
 
 # Lineage columns kept in the processed zone: they order arrivals for the load.
@@ -77,12 +78,12 @@ def write_outputs(raw: DataFrame, processed_root: str, quarantine_root: str, sel
         )
         bad = Observation("quarantined")
         write_days(quarantined.observe(bad, F.count(F.lit(1)).alias("n")), quarantine_root, selected_days)
-        c = counts.get
+        c = observed(counts) or {}
         return TransformResult(
             raw=int(c.get("raw") or 0),
             valid=int(c.get("valid") or 0),
-            quarantined=int(bad.get.get("n") or 0),
-            processed=int(out.get.get("processed") or 0),
+            quarantined=int((observed(bad) or {}).get("n") or 0),
+            processed=int((observed(out) or {}).get("processed") or 0),
         )
     finally:
         tagged.unpersist()

@@ -90,3 +90,12 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = hadoop_fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def observed(obs) -> dict | None:
+    """Metrics of an ``Observation`` after its action, or None when none were reported."""
+    try:
+        row = obs.get
+    except Exception:
+        return None
+    return dict(row) if row is not None else None
