@@ -172,6 +172,13 @@ class Warehouse:
         return n
 
     # ------------------------------------------------------------ loading
+    def _hub_changes(self, processed: DataFrame) -> bool:
+        """Whether the incoming rows add a hub code or change a stored city."""
+        incoming = dimensions.hub_members(processed).select("hub_code", F.col("hub_city").alias("_new"))
+        stored = self.dim_hub().select("hub_code", "hub_city")
+        changed = incoming.join(stored, "hub_code", "left").where(~F.col("_new").eqNullSafe(F.col("hub_city")))
+        return not changed.isEmpty()
+
     def plan_dimensions(self, processed: DataFrame, load_date=None):
         """(new dim_hub, partners to add, dates to add) for the incoming rows; no writes."""
         conflicts = dimensions.hub_city_conflicts(processed).limit(1).collect()
@@ -208,9 +215,12 @@ class Warehouse:
                 detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in bad)
                 raise ValueError(f"rows break the warehouse's column rules: {detail}")
         load_id = uuid.uuid4().hex
-        self._write_hub_version(hub)
-        partners.write.mode("append").parquet(self._path("dim_partner"))
-        dates.write.mode("append").parquet(self._path("dim_date"))
+        if self._hub_changes(processed):
+            self._write_hub_version(hub)
+        if not partners.isEmpty():
+            partners.write.mode("append").parquet(self._path("dim_partner"))
+        if not dates.isEmpty():
+            dates.write.mode("append").parquet(self._path("dim_date"))
 
         star = self.star()
         offered_obs = Observation(f"offered_{load_id}")
@@ -243,7 +253,7 @@ class Warehouse:
         top = stats["max_id"]
         seen = observed(offered_obs)
         offered = int(seen["offered"] or 0) if seen is not None else processed.count()
-        self._log(
-            load_id, "fact", reserved_upto=max(reserve, int(top or 0)), offered=offered, inserted=inserted
-        )
+        if top is not None and int(top) > reserve:
+            # More partitions than planned for: record the real high-water mark.
+            self._log(load_id, "overflow", reserved_upto=int(top))
         return LoadResult(offered=offered, inserted=inserted)

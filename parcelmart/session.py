@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only while it holds at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A join side is broadcast only while the optimizer's size bound for it is at most this.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def build_session(master: str = "local[*]", app: str = "parcelmart", shuffle_partitions: int = 8) -> SparkSession:
@@ -58,9 +58,23 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if it holds at most ``limit`` rows; otherwise leave the join to the planner."""
-    if df.limit(limit + 1).count() <= limit:
+def plan_size_bound(df: DataFrame) -> int | None:
+    """The optimizer's upper bound on ``df``'s size in bytes (file sizes for scans)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def maybe_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` when its size bound is at most ``max_bytes``.
+
+    Beyond that (or when no bound is known) the join is left to the planner,
+    which shuffles both sides; adaptive execution may still broadcast at run
+    time once it has measured the side.
+    """
+    size = plan_size_bound(df)
+    if size is not None and size <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -19,26 +19,24 @@ from parcelmart.session import maybe_broadcast
 BLANK = r"(?U)^\s*$"
 
 
-def read_lines(spark: SparkSession, paths, glob: str | None = None, base_path: str | None = None) -> DataFrame:
-    """Rows ``file_path, file_name, line_no, line`` for every line of the files.
-
-    ``glob`` filters file names (e.g. ``*.json``).  Blank lines are kept so that
-    numbering matches the file; callers drop them.
-    """
-    reader = spark.read.option("lineSep", "\n")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = reader.text(paths).select(
+def with_file_metadata(text: DataFrame) -> DataFrame:
+    """Text rows (``value``) with the file path, name and split start of each line."""
+    return text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("_pos"),
-        *[c for c in ("year", "month", "day") if base_path],
+        *[c for c in ("year", "month", "day") if c in text.columns],
     )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add the 1-based ``line_no`` of each line in its file (see the module doc).
+
+    ``lines`` must come straight from a file scan (no shuffle in between), with
+    ``file_path`` and ``block_start`` as given by :func:`with_file_metadata`.
+    """
+    raw = lines.withColumn("_pos", F.monotonically_increasing_id())
     splits = raw.groupBy("file_path", "block_start").agg(
         F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_n")
     )
@@ -50,6 +48,21 @@ def read_lines(spark: SparkSession, paths, glob: str | None = None, base_path: s
     ).drop("_before", "_pos", "_first_pos", "block_start")
 
 
+def read_lines(spark: SparkSession, paths, glob: str | None = None, base_path: str | None = None) -> DataFrame:
+    """Rows ``file_path, file_name, line_no, line`` for every line of the files.
+
+    ``glob`` filters file names (e.g. ``*.json``).  Blank lines are kept so that
+    numbering matches the file; callers drop them.
+    """
+    reader = spark.read.option("lineSep", "\n")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return number_lines(with_file_metadata(reader.text(paths)))
+
+
 def non_blank(lines: DataFrame) -> DataFrame:
     return lines.filter(~F.col("line").rlike(BLANK))
 
