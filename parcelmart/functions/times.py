@@ -1,32 +1,32 @@
-"""Event-time parsing that does not depend on the session time zone.
+"""Event-time parsing to UTC wall-clock time.
 
 Event times arrive as ISO-8601 text with or without fractional seconds and with
 no offset (meaning UTC), ``Z``, or ``+HH:MM``.  The result is the UTC wall-clock
-time as ``timestamp_ntz``: the local part is cast, then the offset subtracted.
+time as ``timestamp_ntz``.  Spark's own ISO cast does the parsing; text
+without an offset is read as UTC whatever the session time zone is.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _OFFSET = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
 
 
-def _parts(c: Column):
-    offset = F.regexp_extract(c, _OFFSET, 1)
-    local = F.regexp_replace(c, _OFFSET, "")
-    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    digits = F.regexp_replace(offset, r"[^0-9]", "")
-    hours = F.when(F.length(digits) >= 2, F.substring(digits, 1, 2).cast("int")).otherwise(F.lit(0))
-    minutes = F.when(F.length(digits) == 4, F.substring(digits, 3, 2).cast("int")).otherwise(F.lit(0))
-    return local, sign * (hours * 60 + minutes)
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC", "GMT", "Z")
 
 
 def try_parse_event_time(col) -> Column:
     """UTC wall time of an ISO-8601 string, or null when the text does not parse."""
     c = F.col(col) if isinstance(col, str) else col
-    local, offset_minutes = _parts(c)
-    base = local.try_cast("timestamp_ntz")
-    return F.timestamp_add("MINUTE", -offset_minutes, base)
+    if _session_is_utc():
+        # the session reads offset-less text as UTC and renders instants in UTC
+        return c.try_cast("timestamp").cast("timestamp_ntz")
+    text = F.when(c.rlike(_OFFSET), c).otherwise(F.concat(c, F.lit("Z")))
+    # microseconds since the epoch are zone-free; add them to the epoch's wall time
+    micros = F.unix_micros(text.try_cast("timestamp"))
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def parse_event_time(col) -> Column:

@@ -69,13 +69,21 @@ def first_arrivals(projected: DataFrame) -> DataFrame:
     return keep_first(projected, FACT_KEY, ARRIVAL_ORDER)
 
 
-def unseen(candidates: DataFrame, stored_fact: DataFrame) -> DataFrame:
-    """Candidates whose key is not stored.  Only stored partitions of the
-    candidates' event dates are read (``date_key`` is part of the join key)."""
-    stored_keys = stored_fact.select("date_key", *FACT_KEY)
-    touched = candidates.select("date_key").distinct()
-    stored_keys = stored_keys.join(F.broadcast(touched), "date_key", "left_semi")
-    return candidates.join(stored_keys, ["date_key", *FACT_KEY], "left_anti")
+def unseen(candidates: DataFrame, stored_fact: DataFrame, touched_dates: DataFrame | None = None) -> DataFrame:
+    """Candidates whose key is not stored.
+
+    Only the stored partitions of ``touched_dates`` (the incoming event dates,
+    one row per date) are read.  The anti-join uses the key the candidates are
+    already partitioned by, so only the stored side is shuffled.
+    """
+    if touched_dates is None:
+        touched_dates = candidates.select("date_key").distinct()
+    # Distinct dates are bounded by the calendar (36,525 per century), so the
+    # list is always small enough to broadcast; it also prunes date partitions.
+    stored_keys = stored_fact.select("date_key", *FACT_KEY).join(
+        F.broadcast(touched_dates), "date_key", "left_semi"
+    )
+    return candidates.join(stored_keys.select(*FACT_KEY), list(FACT_KEY), "left_anti")
 
 
 def with_event_ids(new_facts: DataFrame, above: int) -> DataFrame:

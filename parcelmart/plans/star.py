@@ -228,7 +228,8 @@ class Warehouse:
             offered_obs, F.count(F.lit(1)).alias("offered")
         )
         candidates = facts.first_arrivals(facts.project_facts(resolved))
-        new = facts.unseen(candidates, star.fact)
+        touched = processed.select(F.col("event_date").alias("date_key")).distinct()
+        new = facts.unseen(candidates, star.fact, touched)
         high = self.id_high_water()
         reserve = high + (self._partition_bound() << _PARTITION_BITS) + 1
         self._log(load_id, "reserve", reserved_upto=reserve)

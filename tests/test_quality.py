@@ -77,3 +77,20 @@ def test_weight_rounds_half_up_from_shortest_text(spark):
     df = spark.createDataFrame([(0.004,), (1.005,), (4.105,), (2.675,)], "w double")
     got = [r[0] for r in df.select(F.col("w").cast("decimal(6,2)")).collect()]
     assert got == [Decimal("0.00"), Decimal("1.01"), Decimal("4.11"), Decimal("2.68")]
+
+
+def test_parse_does_not_depend_on_session_time_zone(spark):
+    from parcelmart.functions.times import try_parse_event_time
+
+    texts = ["2024-01-01T23:05:00+05:30", "2024-01-01T23:05:00", "2024-01-01T23:05:00.5Z", "2024-03-10T02:30:00",
+             "2024-11-03T01:30:00-04:00", "2024-11-03T01:30:00-05:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    expected = [dt.datetime(2024, 1, 1, 17, 35), dt.datetime(2024, 1, 1, 23, 5), dt.datetime(2024, 1, 1, 23, 5, 0, 500000), dt.datetime(2024, 3, 10, 2, 30),
+                dt.datetime(2024, 11, 3, 5, 30), dt.datetime(2024, 11, 3, 6, 30)]
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in df.select(try_parse_event_time("t")).collect()]
+            assert got == expected, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
