@@ -387,3 +387,27 @@ def raw_field_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     from parcelmart.operators import feed
 
     return feed.field_inventory(read_table(spark, input_dir, "landing_lines"))
+
+
+# ------------------------------------------------------------- models
+MODEL_SPLIT = dt.datetime(2026, 5, 1)
+
+
+def delivery_eta_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    from parcelmart.operators import models
+
+    return models.eta_model(_star(spark, input_dir), MODEL_SPLIT)
+
+
+def delay_risk_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    from parcelmart.operators import models
+
+    return models.delay_risk_model(_star(spark, input_dir), read_table(spark, input_dir, "hub_master"), MODEL_SPLIT)
+
+
+def hub_volume_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    from parcelmart.operators import models
+
+    return models.volume_forecast(
+        _star(spark, input_dir), dt.date(2026, 3, 2), dt.date(2026, 5, 17), dt.date(2026, 5, 31)
+    )
