@@ -136,8 +136,13 @@ def resolve_dim_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, input_dir: str) -> DataFrame:
-    star = _star(spark, input_dir)
-    return checks.column_violations(pipeline.processed(spark, input_dir), star.dim_hub, star.dim_partner, star.dim_date)
+    """Rule violations in the rows a load of every landing day would write (nothing is written)."""
+    processed = pipeline.processed(spark, input_dir)
+    wh = pipeline.new_warehouse(spark, input_dir, "check-star")
+    hub, new_partners, new_dates = wh.plan_dimensions(processed)
+    partners = wh.dim_partner().unionByName(new_partners)
+    dates = wh.dim_date().unionByName(new_dates)
+    return checks.column_violations(processed, hub, partners, dates)
 
 
 def check_unique(spark: SparkSession, input_dir: str) -> DataFrame:
