@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from parcelmart import schemas as S
 from parcelmart.operators import checks, dimensions, facts
-from parcelmart.session import list_dir, observed, path_exists
+from parcelmart.session import is_cheap_to_reread, list_dir, observed, path_exists
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -200,6 +200,9 @@ class Warehouse:
         whose key is not stored.  The end state equals loading the landing days
         one by one, and loading the same rows again changes nothing.
         """
+        if is_cheap_to_reread(processed):
+            # A columnar scan: each pass reads only the columns it needs.
+            return self._load(processed, load_date, validate)
         processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return self._load(processed, load_date, validate)

@@ -113,3 +113,18 @@ def observed(obs) -> dict | None:
     except Exception:
         return None
     return dict(row) if row is not None else None
+
+
+_EXPENSIVE = ("Window", "Aggregate", "Join", "Generate", "Repartition", "Sort")
+
+
+def is_cheap_to_reread(df: DataFrame) -> bool:
+    """True when ``df`` is a plain scan with projections and filters (no shuffles).
+
+    Such input is read again per pass, with column pruning, instead of cached.
+    """
+    try:
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+    except Exception:
+        return False
+    return not any(op in plan for op in _EXPENSIVE)
