@@ -113,3 +113,13 @@ def run_metrics(raw: DataFrame, processed: DataFrame) -> DataFrame:
         F.col("inserted").cast("long").alias("inserted"),
         (F.col("processed") - F.col("inserted")).cast("long").alias("skipped"),
     )
+
+
+def partner_late_landing(processed: DataFrame, late_days: int = 2) -> DataFrame:
+    """Per carrier and landing month: processed rows, rows landing ``late_days`` or more
+    days after their event date, and the late share in percent (half up, two decimals)."""
+    lag = F.datediff("landing_date", "event_date")
+    agg = processed.groupBy(
+        "delivery_partner", F.trunc("landing_date", "month").alias("landing_month")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.count_if(lag >= late_days).alias("late_rows"))
+    return agg.withColumn("late_pct", pct("late_rows", "rows"))

@@ -416,3 +416,7 @@ def hub_volume_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     return models.volume_forecast(
         _star(spark, input_dir), dt.date(2026, 3, 2), dt.date(2026, 5, 17), dt.date(2026, 5, 31)
     )
+
+
+def partner_late_landing(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.partner_late_landing(pipeline.processed(spark, input_dir))
