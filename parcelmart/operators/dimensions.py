@@ -33,31 +33,39 @@ def max_id(stored: DataFrame, id_col: str) -> int:
     return int(stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).first()[0])
 
 
-def hub_city_conflicts(processed: DataFrame) -> DataFrame:
-    """(landing_date, hub_code) pairs whose rows carry two or more cities."""
-    return (
-        processed.groupBy("landing_date", "hub_code")
-        .agg(F.array_sort(F.collect_set("hub_city")).alias("cities"), F.count(F.lit(1)).alias("rows"))
-        .filter(F.size("cities") > 1)
+def hub_days(processed: DataFrame) -> DataFrame:
+    """Per (landing_date, hub_code): its distinct cities (sorted) and its row count.
+
+    Small (hubs times days); the hub upsert, its conflict check and its change
+    test all start from it.
+    """
+    return processed.groupBy("landing_date", "hub_code").agg(
+        F.array_sort(F.collect_set("hub_city")).alias("cities"), F.count(F.lit(1)).alias("rows")
     )
 
 
-def hub_members(processed: DataFrame) -> DataFrame:
+def hub_city_conflicts(processed: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """(landing_date, hub_code) pairs whose rows carry two or more cities."""
+    return (hub_days(processed) if days is None else days).filter(F.size("cities") > 1)
+
+
+def hub_members(processed: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Per hub code: first landing day, and city of the latest landing day."""
-    per_day = processed.groupBy("hub_code", "landing_date").agg(F.max("hub_city").alias("hub_city"))
+    days = hub_days(processed) if days is None else days
+    per_day = days.select("hub_code", "landing_date", F.try_element_at("cities", F.lit(-1)).alias("hub_city"))
     return per_day.groupBy("hub_code").agg(
         F.min("landing_date").alias("first_day"),
         F.max_by("hub_city", "landing_date").alias("hub_city"),
     )
 
 
-def upsert_hubs(stored: DataFrame, processed: DataFrame, load_date=None) -> DataFrame:
+def upsert_hubs(stored: DataFrame, processed: DataFrame, load_date=None, days: DataFrame | None = None) -> DataFrame:
     """Type 1 upsert: known codes take the latest city; new codes get new ids.
 
     ``load_date`` (a date, or None for each code's first landing day) becomes
     ``valid_from`` of new hubs; stored columns other than the city never change.
     """
-    incoming = hub_members(processed)
+    incoming = hub_members(processed, days)
     known = (
         stored.alias("s")
         .join(incoming.alias("i"), "hub_code", "left")

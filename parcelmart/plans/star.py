@@ -172,22 +172,22 @@ class Warehouse:
         return n
 
     # ------------------------------------------------------------ loading
-    def _hub_changes(self, processed: DataFrame) -> bool:
+    def _hub_changes(self, processed: DataFrame, days: DataFrame | None = None) -> bool:
         """Whether the incoming rows add a hub code or change a stored city."""
-        incoming = dimensions.hub_members(processed).select("hub_code", F.col("hub_city").alias("_new"))
+        incoming = dimensions.hub_members(processed, days).select("hub_code", F.col("hub_city").alias("_new"))
         stored = self.dim_hub().select("hub_code", "hub_city")
         changed = incoming.join(stored, "hub_code", "left").where(~F.col("_new").eqNullSafe(F.col("hub_city")))
         return not changed.isEmpty()
 
-    def plan_dimensions(self, processed: DataFrame, load_date=None):
+    def plan_dimensions(self, processed: DataFrame, load_date=None, days: DataFrame | None = None):
         """(new dim_hub, partners to add, dates to add) for the incoming rows; no writes."""
-        conflicts = dimensions.hub_city_conflicts(processed).limit(1).collect()
+        conflicts = dimensions.hub_city_conflicts(processed, days).limit(1).collect()
         if conflicts:
             c = conflicts[0]
             raise ValueError(
                 f"hub {c['hub_code']!r} has cities {list(c['cities'])} on landing day {c['landing_date']}"
             )
-        hub = dimensions.upsert_hubs(self.dim_hub(), processed, load_date)
+        hub = dimensions.upsert_hubs(self.dim_hub(), processed, load_date, days)
         partners = dimensions.new_partners(self.dim_partner(), processed)
         dates = dimensions.new_dates(self.dim_date(), processed)
         return hub, partners, dates
@@ -210,7 +210,14 @@ class Warehouse:
             processed.unpersist()
 
     def _load(self, processed: DataFrame, load_date, validate: bool) -> LoadResult:
-        hub, partners, dates = self.plan_dimensions(processed, load_date)
+        days = dimensions.hub_days(processed).persist()
+        try:
+            return self._load_with(processed, days, load_date, validate)
+        finally:
+            days.unpersist()
+
+    def _load_with(self, processed: DataFrame, days: DataFrame, load_date, validate: bool) -> LoadResult:
+        hub, partners, dates = self.plan_dimensions(processed, load_date, days)
         if validate:
             violations = checks.column_violations(processed, hub, partners, dates)
             bad = violations.filter(F.col("violations") > 0).collect()
@@ -218,7 +225,7 @@ class Warehouse:
                 detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in bad)
                 raise ValueError(f"rows break the warehouse's column rules: {detail}")
         load_id = uuid.uuid4().hex
-        if self._hub_changes(processed):
+        if self._hub_changes(processed, days):
             self._write_hub_version(hub)
         if not partners.isEmpty():
             partners.write.mode("append").parquet(self._path("dim_partner"))
