@@ -79,12 +79,13 @@ class WindowCounts:
 
     # ------------------------------------------------------------ batches
     def _windows(self, rows: DataFrame) -> DataFrame:
+        """One row per (row, window it falls in); summed once, together with the open state."""
         hour = F.date_trunc("hour", F.col(self.time_col))
         starts = F.array(
             *[F.timestamp_add("HOUR", F.lit(-k * self.slide), hour) for k in range(self.size // self.slide)]
         )
         return rows.withColumn("window_start", F.explode(starts)).select(
-            self.key, "window_start", *[F.col(c) for c in self.measures]
+            self.key, "window_start", *[F.col(c).cast("long").alias(c) for c in self.measures]
         )
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
