@@ -72,7 +72,9 @@ def upsert_hubs(stored: DataFrame, processed: DataFrame, load_date=None, days: D
         .select(
             "s.hub_id",
             "hub_code",
-            F.coalesce("i.hub_city", "s.hub_city").alias("hub_city"),
+            # a code present in the input takes its latest day's city, even a missing one,
+            # which the column rules then reject
+            F.when(F.col("i.first_day").isNotNull(), F.col("i.hub_city")).otherwise(F.col("s.hub_city")).alias("hub_city"),
             "s.region",
             "s.valid_from",
             "s.valid_to",

@@ -51,11 +51,12 @@ hub_days AS (
     SELECT hub_code, landing_date, max(hub_city) AS hub_city FROM keyed GROUP BY hub_code, landing_date
 ),
 hub_in AS (
-    SELECT hub_code, min(landing_date) AS first_day, arg_max(hub_city, landing_date) AS hub_city
+    SELECT hub_code, min(landing_date) AS first_day, arg_max_null(hub_city, landing_date) AS hub_city
     FROM hub_days GROUP BY hub_code
 ),
 dim_hub AS (
-    SELECT CAST(s.hub_id AS INTEGER) AS hub_id, s.hub_code, coalesce(i.hub_city, s.hub_city) AS hub_city, s.region,
+    SELECT CAST(s.hub_id AS INTEGER) AS hub_id, s.hub_code,
+           CASE WHEN i.hub_code IS NOT NULL THEN i.hub_city ELSE s.hub_city END AS hub_city, s.region,
            s.valid_from, s.valid_to, s.is_current
     FROM warehouse_hubs s LEFT JOIN hub_in i ON s.hub_code = i.hub_code
     UNION ALL
