@@ -59,7 +59,7 @@ class TransformResult:
 
 def write_outputs(raw: DataFrame, processed_root: str, quarantine_root: str, selected_days) -> TransformResult:
     """Run the plan over ``raw`` and replace the selected days' zone partitions."""
-    tagged = tag_reasons(raw).persist(StorageLevel.DISK_ONLY)
+    tagged = tag_reasons(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = Observation("transform")
         tagged_obs = tagged.observe(
