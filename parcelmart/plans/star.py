@@ -239,11 +239,14 @@ class Warehouse:
         )
         candidates = facts.first_arrivals(facts.project_facts(resolved))
         touched = processed.select(F.col("event_date").alias("date_key")).distinct()
-        new = facts.unseen(candidates, star.fact, touched)
         high = self.id_high_water()
         reserve = high + (self._partition_bound() << _PARTITION_BITS) + 1
         self._log(load_id, "reserve", reserved_upto=reserve)
-        rows = facts.fact_rows(facts.with_event_ids(new, high))
+        # Ids are drawn in the stage of the first-arrival window, whose partition
+        # count is bounded by the shuffle setting; rows the anti-join then drops
+        # leave gaps.
+        numbered = facts.with_event_ids(candidates, high)
+        rows = facts.fact_rows(facts.unseen(numbered, star.fact, touched))
         obs = Observation(f"fact_{load_id}")
         rows = rows.observe(obs, F.count(F.lit(1)).alias("inserted"), F.max("event_id").alias("max_id"))
         # Rebalance by date so each task writes few date partitions; adaptive
