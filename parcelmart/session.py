@@ -99,13 +99,6 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    fs, p = hadoop_fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def observed(obs) -> dict | None:
     """Metrics of an ``Observation`` after its action, or None when none were reported."""
     try:
