@@ -12,8 +12,15 @@ from importlib import resources
 _FOLDER = resources.files("parcelmart.plans").joinpath("duckdb")
 
 
-def names() -> list[str]:
-    return sorted(p.name[:-4] for p in _FOLDER.iterdir() if p.name.endswith(".sql") and p.name != "prelude.sql")
+# Statements whose double-valued aggregates (means, interpolated medians, ratios of
+# decimals) can differ from Spark's in the last bits; they are compared with a
+# tolerance rather than bit for bit.
+APPROXIMATE_DOUBLES = frozenset({"transit_time_by_partner", "hub_transfer_flows", "hub_dwell_time", "weight_outliers"})
+
+
+def names(exact_only: bool = False) -> list[str]:
+    found = sorted(p.name[:-4] for p in _FOLDER.iterdir() if p.name.endswith(".sql") and p.name != "prelude.sql")
+    return [n for n in found if not (exact_only and n in APPROXIMATE_DOUBLES)]
 
 
 def statement(name: str) -> str:
