@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,17 @@ LEVELS = 2.0 ** (-np.arange(LOWEST + 1) / STEPS)
 LEVELS[LOWEST] = 0.0
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte of equal weight, as most of their high bytes are zero."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 3)
+
+
+def expand(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``squeeze`` was given."""
+    raw = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return raw.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def token_hashes(text: bytes) -> np.ndarray:
     """Hashes of the lower-cased words and of the end that closes every text."""
     words = text.lower().split()
@@ -50,8 +62,11 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block() -> pa.RecordBatch:
         ids, held_out, hashes = zip(*held)
-        vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
-        row = [number, list(ids), list(held_out), [len(h) for h in hashes], vocabulary.tobytes(), words.astype(np.int32).tobytes()]
+        vocabulary, words, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        common_first = np.argsort(-counts, kind="stable")
+        rank = np.empty(len(counts), np.int32)
+        rank[common_first] = np.arange(len(counts))
+        row = [number, ids, held_out, [len(h) for h in hashes], vocabulary[common_first].tobytes(), squeeze(rank[words])]
         kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], [f.split()[0] for f in BLOCK.split(", ")])
 
@@ -71,8 +86,8 @@ class Block:
 
     def __init__(self, row: dict, shard_bits: int):
         self.doc_ids, self.held_out, self.lengths = row["doc_ids"], np.array(row["held_out"]), np.array(row["lengths"])
-        self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self.words = np.frombuffer(row["words"], np.int32)
+        self.vocabulary, place = np.unique(np.frombuffer(row["vocabulary"], np.uint64), return_inverse=True)
+        self.words = place[expand(row["words"], np.int32)]
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.before = np.roll(self.words, 1)  # each text begins after another's end
         mixed = (self.vocabulary[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.vocabulary[self.words]) * np.uint64(0xD6E8FEB86659FD93)
@@ -100,7 +115,7 @@ def _send_counts(shard_bits: int):
                 edges = np.searchsorted(keys >> np.uint64(shift), np.arange(shards + 1, dtype=np.uint64))
                 for shard, (a, b) in enumerate(zip(edges, edges[1:])):
                     if a < b:
-                        rows.append((first + shard, row["block"], keys[a:b].astype(kind).tobytes(), counts[a:b].tobytes()))
+                        rows.append((first + shard, row["block"], keys[a:b].astype(kind).tobytes(), squeeze(counts[a:b])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
                 ["shard", "block", "keys", "counts"],
@@ -114,7 +129,7 @@ def _add_counts(shard_bits: int):
         number = shard["shard"][0].as_py()
         kind = np.uint64 if number < 1 << shard_bits else np.uint32
         keys = [np.frombuffer(k, kind) for k in shard["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.int64) for c in shard["counts"].to_pylist()])
+        counts = np.concatenate([expand(c, np.int64) for c in shard["counts"].to_pylist()])
         _, places = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(places, counts).astype(np.int64)
         back = np.split(totals[places], np.cumsum([len(k) for k in keys])[:-1])
@@ -123,7 +138,7 @@ def _add_counts(shard_bits: int):
             {
                 "block": shard["block"],
                 "shard": shard["shard"],
-                "totals": pa.array([b.tobytes() for b in back], pa.binary()),
+                "totals": pa.array(map(squeeze, back), pa.binary()),
                 "types": only_first * np.count_nonzero(totals),
                 "tokens": only_first * totals.sum(),
             }
@@ -136,7 +151,7 @@ def _with_totals(blocks: pa.Table, totals: pa.Table, shard_bits: int):
     """The block, and for each of its tokens the counts of the word, of its context and of the pair."""
     block = Block(blocks.to_pylist()[0], shard_bits)
     totals = totals.sort_by("shard")
-    counts = np.concatenate([np.frombuffer(t, np.int64) for t in totals["totals"].to_pylist()])
+    counts = np.concatenate([expand(t, np.int64) for t in totals["totals"].to_pylist()])
     of_words, of_pairs = counts[: len(block.vocabulary)], counts[len(block.vocabulary) :]
     return block, of_words[block.words], of_words[block.before], of_pairs[block.pairs]
 
@@ -150,9 +165,9 @@ def _held_out_counts(shard_bits: int, n: int):
     """Training tokens by context bucket and by what the other tokens say about them."""
 
     def level(part: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
-        with np.errstate(divide="ignore"):
+        with np.errstate(divide="ignore", invalid="ignore"):
             steps = -STEPS * np.log2(part / np.maximum(whole, 1))
-        return np.where(part > 0, np.minimum(np.round(steps), LOWEST - 1), LOWEST).astype(np.int64)
+        return np.where(part > 0, np.clip(np.round(steps), 0, LOWEST - 1), LOWEST).astype(np.int64)
 
     def run(blocks: pa.Table, totals: pa.Table) -> pa.Table:
         block, word, context, pair = _with_totals(blocks, totals, shard_bits)
