@@ -181,17 +181,19 @@ def _held_out_counts(shard_bits: int, n: int):
 
 
 def mixture_weights(cells: np.ndarray, counts: np.ndarray, uniform: float, rounds: int = 100) -> np.ndarray:
-    """For each context bucket, the weights of pair, word and uniform estimates that make held-out tokens likeliest."""
+    """For each context bucket, the weights of pair, word and uniform estimates that make held-out tokens likeliest.
+
+    One token more for each estimate keeps every weight above zero.
+    """
     weights = np.full((64, 3), 1 / 3)
     bucket = cells >> 16
     estimates = np.stack([LEVELS[(cells >> 8) & 255], LEVELS[cells & 255], np.full(len(cells), uniform)], 1)
     total = np.bincount(bucket, counts, 64)
-    seen = total > 0
     for _ in range(rounds):
         shares = weights[bucket] * estimates
         shares *= (counts / shares.sum(1))[:, None]
         sums = np.stack([np.bincount(bucket, shares[:, i], 64) for i in range(3)], 1)
-        weights[seen] = sums[seen] / total[seen, None]
+        weights = (sums + 1) / (total[:, None] + 3)
     return weights
 
 

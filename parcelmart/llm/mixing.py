@@ -72,7 +72,7 @@ def mix_sources(docs: DataFrame, weight: Column, share: float = 1.0, max_epochs:
         )
     )
     sampled = F.coalesce(F.col("_bucket") <= F.col("_cut"), F.lit(False)) | F.coalesce(F.col("_bucket") == F.col("_filler"), F.lit(False))
-    extra = (sampled & (F.col("_whole") < max_epochs)).cast("int")
+    extra = (sampled & (F.col("source_size") > 0) & (F.col("_whole") < max_epochs)).cast("int")
     return (
         docs.join(stored(cuts, "cuts"), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("repeats", (F.col("_whole") + extra).cast("int"))

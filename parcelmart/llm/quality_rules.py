@@ -50,7 +50,9 @@ def host_verdicts(judged: DataFrame, max_failure_rate: float = 0.5) -> DataFrame
 
     The rate is the mean of a beta posterior. Its prior is fitted to the rates of
     all hosts by their mean and variance, so a host with few documents is judged
-    mostly by what is usual. Documents without a host get no verdict.
+    mostly by what is usual. A host is rejected only if its rate is above
+    ``max_failure_rate`` by two standard deviations. Documents without a host get no
+    verdict.
     """
     hosts = judged.filter("host is not null").groupBy("host").agg(F.count("*").alias("n"), F.count_if("failed").alias("failures"))
     hosts = stored(hosts, "hosts")
@@ -63,7 +65,11 @@ def host_verdicts(judged: DataFrame, max_failure_rate: float = 0.5) -> DataFrame
         between = max(spread - noise, 1e-6)  # variance that chance alone does not explain
         strength = max(mean * (1 - mean) / between - 1, 1.0)
     shrunk = (F.col("failures") + strength * (mean or 0.0)) / (F.col("n") + strength)
-    return hosts.select("host", shrunk.alias("failure_rate")).withColumn("host_kept", F.col("failure_rate") <= max_failure_rate)
+    rate = F.col("failure_rate")
+    deviation = F.sqrt(rate * (1 - rate) / (F.col("n") + strength + 1))
+    return hosts.withColumn("failure_rate", shrunk).select(
+        "host", "failure_rate", (rate - 2 * deviation <= max_failure_rate).alias("host_kept")
+    )
 
 
 def judge_documents(measured: DataFrame) -> DataFrame:
