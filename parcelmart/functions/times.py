@@ -9,6 +9,8 @@ without an offset is read as UTC whatever the session time zone is.
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# A date and a time of day; a cast alone would fill in what is missing.
+_DATE_AND_TIME = r"^\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}"
 _OFFSET = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
 
 
@@ -20,6 +22,7 @@ def _session_is_utc() -> bool:
 def try_parse_event_time(col) -> Column:
     """UTC wall time of an ISO-8601 string, or null when the text does not parse."""
     c = F.col(col) if isinstance(col, str) else col
+    c = F.when(c.rlike(_DATE_AND_TIME), c)
     if _session_is_utc():
         # the session reads offset-less text as UTC and renders instants in UTC
         return c.try_cast("timestamp").cast("timestamp_ntz")

@@ -135,8 +135,10 @@ def hub_versions_scd2(stored: DataFrame, processed: DataFrame) -> DataFrame:
     seq = per_day.withColumn("_stored", F.lit(False)).unionByName(seed)
     w = Window.partitionBy("hub_code").orderBy(F.col("landing_date").asc_nulls_first())
     changes = (
-        seq.withColumn("_prev", F.lag("hub_city").over(w))
-        .filter(~F.col("_stored") & (F.col("_prev").isNull() | (F.col("_prev") != F.col("hub_city"))))
+        seq.withColumn("_first", F.row_number().over(w) == 1)
+        .withColumn("_known", F.last("hub_city", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        # a day without a city changes nothing, except that it opens a new code's first version
+        .filter(~F.col("_stored") & (F.col("_first") | (F.col("hub_city").isNotNull() & ~F.col("_known").eqNullSafe(F.col("hub_city")))))
         .select("hub_code", F.col("landing_date").alias("valid_from"), "hub_city")
     )
     # next change of the same code closes a version the day before
@@ -192,7 +194,7 @@ def master_by_code(hub_master: DataFrame) -> DataFrame:
     """One hub-master row per trimmed code (``_code``), preferring an exact match."""
     w = Window.partitionBy("_code").orderBy((F.col("hub_code") != F.col("_code")).asc(), F.col("hub_code").asc())
     return (
-        hub_master.withColumn("_code", F.trim(F.col("hub_code")))
+        hub_master.withColumn("_code", F.regexp_replace("hub_code", r"^\s+|\s+$", ""))
         .withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
         .drop("_rn")

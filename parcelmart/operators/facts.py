@@ -86,15 +86,22 @@ def unseen(candidates: DataFrame, stored_fact: DataFrame, touched_dates: DataFra
     return candidates.join(stored_keys.select(*FACT_KEY), list(FACT_KEY), "left_anti")
 
 
-def with_event_ids(new_facts: DataFrame, above: int) -> DataFrame:
-    """Give each new fact a bigint id greater than ``above``, unique and final.
+def with_event_ids(new_facts: DataFrame, above: int) -> tuple[DataFrame, int]:
+    """New facts numbered from ``above + 1`` without gaps, and how many there are.
 
-    Rows are sorted by key inside their partition, so a retried task assigns the
-    same ids; ``monotonically_increasing_id`` then needs no global ordering.
-    Ids leave gaps between partitions.
+    ``new_facts`` is read from Parquet files.  A row's id follows from its file's
+    place among the files and its own place in the file, so every reading gives
+    the same ids and no task holds more than its own rows.
     """
-    ordered = new_facts.sortWithinPartitions(*FACT_KEY)
-    return ordered.withColumn("event_id", F.monotonically_increasing_id() + F.lit(above + 1))
+    placed = new_facts.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = placed.groupBy("_file").count().orderBy("_file").collect()  # one row per written file
+    begins, total = [], 0
+    for file in files:
+        begins.append((file["_file"], above + 1 + total))
+        total += file["count"]
+    begin = new_facts.sparkSession.createDataFrame(begins, "_file string, _begin long")
+    numbered = placed.join(F.broadcast(begin), "_file").withColumn("event_id", F.col("_begin") + F.col("_row"))
+    return numbered.drop("_file", "_row", "_begin"), total
 
 
 def fact_rows(df: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def pagerank(
         delta = cur.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = cur.drop("_old")
         if delta < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {delta} after {done} steps")
 
 
 def shortest_hops(edges: DataFrame, max_hops: int | None = None) -> DataFrame:

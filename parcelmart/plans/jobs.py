@@ -242,6 +242,11 @@ def hub_transfer_flows(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.hub_transfer_flows(_star(spark, input_dir))
 
 
+def hub_scan_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Hub pairs with scans of one shipment over 48 hours apart; the gaps themselves are written as a table."""
+    return reports.hub_scan_gaps(_star(spark, input_dir), new_work_dir(spark, "scan-gaps"))
+
+
 def hub_dwell_time(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.hub_dwell_time(_star(spark, input_dir))
 
@@ -323,13 +328,13 @@ def transform_range(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def processed_overwrite(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Transform all days, then rerun: the whole range once more and one single day."""
+    """Transform all days, then each day again on its own."""
     raw, root = _landed(spark, input_dir)
     first, last = landing_span(raw)
     out, bad = new_work_dir(spark, "processed"), new_work_dir(spark, "quarantine")
     run_transform_range(spark, root, out, bad, first, last)
-    run_transform_range(spark, root, out, bad, first, last)
-    run_transform_day(spark, root, out, bad, first)
+    for (day,) in raw.select("landing_date").distinct().orderBy("landing_date").collect():
+        run_transform_day(spark, root, out, bad, day)
     return read_processed(spark, out).select(*PROCESSED_COLUMNS, "landing_date")
 
 
@@ -359,8 +364,10 @@ def fact_load_replay(spark: SparkSession, input_dir: str) -> DataFrame:
     from parcelmart.plans.ingest import replay_report
 
     wh = pipeline.new_warehouse(spark, input_dir, "replay-star")
-    processed = pipeline.processed(spark, input_dir)
-    wh.load(processed)
+    zone = new_work_dir(spark, "replay-processed")
+    pipeline.processed(spark, input_dir).repartition("landing_date").write.partitionBy("landing_date").parquet(zone)
+    processed = spark.read.parquet(zone)
+    wh.load(processed, reread=True)
     return replay_report(spark, wh, processed)
 
 

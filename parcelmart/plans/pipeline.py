@@ -4,7 +4,7 @@
 warehouse's stored dimensions start from ``warehouse_hubs`` and
 ``warehouse_partners``.  ``loaded_star`` runs the transform and the load over
 every landing day and returns the resulting star; within one session a star
-built from the same input folder is reused, since the star is immutable once
+built from the same input files is reused, since the star is immutable once
 built.
 """
 
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.plans.star import Star, Warehouse
 from parcelmart.plans.transform import processed_rows
-from parcelmart.session import ensure_utc, new_work_dir
+from parcelmart.session import ensure_utc, hadoop_fs, new_work_dir
 from parcelmart.sources.tables import read_table
 
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple, str] = {}
 
 
 def raw_events(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -39,10 +39,19 @@ def new_warehouse(spark: SparkSession, input_dir: str, label: str = "star") -> W
     )
 
 
+def _input_stamp(spark: SparkSession, input_dir: str) -> tuple:
+    """Names, sizes and times of the files a star is built from."""
+    files = []
+    for table in ("scan_events", "warehouse_hubs", "warehouse_partners"):
+        fs, path = hadoop_fs(spark, f"{input_dir.rstrip('/')}/{table}.parquet")
+        files += [(str(f.getPath()), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)]
+    return tuple(sorted(files))
+
+
 def loaded_warehouse(spark: SparkSession, input_dir: str) -> Warehouse:
     """The warehouse after loading every landing day of ``input_dir``."""
     ensure_utc(spark)
-    key = (spark.sparkContext.applicationId, input_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, input_dir.rstrip("/"), _input_stamp(spark, input_dir))
     root = _BUILT.get(key)
     if root is not None:
         wh = Warehouse(spark, root)

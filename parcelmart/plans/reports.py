@@ -327,6 +327,30 @@ def hub_transfer_flows(star: Star) -> DataFrame:
     )
 
 
+def hub_scan_gaps(star: Star, gaps_path: str, hours: float = 48) -> DataFrame:
+    """Lost handovers: per pair of hubs, consecutive scans of a shipment more than ``hours`` apart.
+
+    Every gap is written to ``gaps_path`` with its shipment, hubs and scan times.
+    """
+    steps = _with_next(star).where(F.col("_next_time").isNotNull()).select(
+        F.col("hub_id").alias("from_hub_id"), F.col("_next_hub").alias("to_hub_id"), "shipment_id",
+        F.col("event_time").alias("from_time"), F.col("_next_time").alias("to_time"),
+        hours_between("_next_time", "event_time").alias("hours"),
+    )
+    steps.where(F.col("hours") > hours).write.parquet(gaps_path)
+    gaps = star.fact.sparkSession.read.schema(steps.schema).parquet(gaps_path)
+    longest = F.struct(-F.col("hours"), F.col("shipment_id"))
+    found = gaps.groupBy("from_hub_id", "to_hub_id").agg(
+        F.count("*").alias("gaps"), F.count_distinct("shipment_id").alias("shipments"),
+        F.max("hours").alias("max_gap_hours"), F.min_by("shipment_id", longest).alias("longest_shipment_id"),
+    )
+    pairs = steps.groupBy(F.col("from_hub_id").alias("_from"), F.col("to_hub_id").alias("_to")).agg(F.count("*").alias("scan_pairs"))
+    same = F.col("from_hub_id").eqNullSafe(F.col("_from")) & F.col("to_hub_id").eqNullSafe(F.col("_to"))
+    return found.join(pairs, same).select(
+        "from_hub_id", "to_hub_id", "scan_pairs", "gaps", "shipments", "max_gap_hours", "longest_shipment_id"
+    )
+
+
 def hub_dwell_time(star: Star) -> DataFrame:
     """Hours from each AT_HUB scan to the shipment's next scan, per hub."""
     visits = _with_next(star).where((F.col("status") == "AT_HUB") & F.col("_next_time").isNotNull())

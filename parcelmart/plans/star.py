@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from parcelmart import schemas as S
 from parcelmart.operators import checks, dimensions, facts
-from parcelmart.session import is_cheap_to_reread, list_dir, observed, path_exists
+from parcelmart.session import list_dir, new_work_dir, observed, path_exists
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -41,7 +41,6 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("inserted", T.LongType()),
     ]
 )
-_PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 @dataclass(frozen=True)
@@ -92,6 +91,10 @@ class Warehouse:
         wh = cls(spark, root)
         if wh.exists():
             return wh
+        # dim_hub comes last: it marks the warehouse as complete.
+        partners.select(F.col("partner_id").cast("int"), "partner_name").write.mode("overwrite").parquet(
+            wh._path("dim_partner")
+        )
         wh._write_hub_version(
             hubs.select(
                 F.col("hub_id").cast("int"),
@@ -103,9 +106,6 @@ class Warehouse:
                 F.col("is_current").cast("boolean"),
             )
         )
-        partners.select(F.col("partner_id").cast("int"), "partner_name").write.mode("append").parquet(
-            wh._path("dim_partner")
-        )
         return wh
 
     # ------------------------------------------------------------ reading
@@ -163,14 +163,6 @@ class Warehouse:
         stored = self.fact().agg(F.max("event_id")).first()[0]
         return int(stored or 0)
 
-    def _partition_bound(self) -> int:
-        conf = self.spark.conf
-        n = int(conf.get("spark.sql.shuffle.partitions"))
-        initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        if initial and initial not in ("", "<undefined>"):
-            n = max(n, int(initial))
-        return n
-
     # ------------------------------------------------------------ loading
     def _hub_changes(self, processed: DataFrame, days: DataFrame | None = None) -> bool:
         """Whether the incoming rows add a hub code or change a stored city."""
@@ -192,16 +184,17 @@ class Warehouse:
         dates = dimensions.new_dates(self.dim_date(), processed)
         return hub, partners, dates
 
-    def load(self, processed: DataFrame, load_date=None, validate: bool = True) -> LoadResult:
+    def load(self, processed: DataFrame, load_date=None, validate: bool = True, reread: bool = False) -> LoadResult:
         """Load processed rows of one or more landing days, in landing order.
 
         Steps: check declared column rules (raise before any write), write the
         new dim_hub version, append new partners and dates, then append facts
         whose key is not stored.  The end state equals loading the landing days
-        one by one, and loading the same rows again changes nothing.
+        one by one, and loading the same rows again changes nothing.  With ``reread``,
+        for rows that come straight from a columnar zone, each pass reads only the
+        columns it needs instead of caching all.
         """
-        if is_cheap_to_reread(processed):
-            # A columnar scan: each pass reads only the columns it needs.
+        if reread:
             return self._load(processed, load_date, validate)
         processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -240,34 +233,23 @@ class Warehouse:
         candidates = facts.first_arrivals(facts.project_facts(resolved))
         touched = processed.select(F.col("event_date").alias("date_key")).distinct()
         high = self.id_high_water()
-        reserve = high + (self._partition_bound() << _PARTITION_BITS) + 1
-        self._log(load_id, "reserve", reserved_upto=reserve)
-        # Ids are drawn in the stage of the first-arrival window, whose partition
-        # count is bounded by the shuffle setting; rows the anti-join then drops
-        # leave gaps.
-        numbered = facts.with_event_ids(candidates, high)
-        rows = facts.fact_rows(facts.unseen(numbered, star.fact, touched))
-        obs = Observation(f"fact_{load_id}")
-        rows = rows.observe(obs, F.count(F.lit(1)).alias("inserted"), F.max("event_id").alias("max_id"))
-        # Rebalance by date so each task writes few date partitions; adaptive
-        # execution splits a date that holds most of the rows.
-        (
-            rows.hint("rebalance", "date_key")
-            .write.mode("append")
-            .partitionBy("date_key")
-            .parquet(self._path("fact_shipment_events"))
-        )
-        stats = observed(obs)
-        if stats is None:
-            # No task produced metrics (nothing to write): count from the table,
-            # where row-group statistics on event_id skip older files.
-            new_rows = self.fact().where(F.col("event_id") > F.lit(high))
-            stats = new_rows.agg(F.count(F.lit(1)).alias("inserted"), F.max("event_id").alias("max_id")).first()
-        inserted = int(stats["inserted"] or 0)
-        top = stats["max_id"]
+        staged = new_work_dir(self.spark, "new-facts")
+        facts.unseen(candidates, star.fact, touched).write.parquet(staged)
+        rows, inserted = facts.with_event_ids(self.spark.read.parquet(staged), high)
+        if inserted:
+            # Reserved before the append, so that ids of a load that breaks off are never given again.
+            self._log(load_id, "reserve", reserved_upto=high + inserted)
+            # Rebalance by date so each task writes few date partitions; adaptive
+            # execution splits a date that holds most of the rows.  Sorted files let
+            # filters on hub and status skip row groups.
+            (
+                facts.fact_rows(rows)
+                .hint("rebalance", "date_key")
+                .sortWithinPartitions("date_key", "hub_id", "status")
+                .write.mode("append")
+                .partitionBy("date_key")
+                .parquet(self._path("fact_shipment_events"))
+            )
         seen = observed(offered_obs)
         offered = int(seen["offered"] or 0) if seen is not None else processed.count()
-        if top is not None and int(top) > reserve:
-            # More partitions than planned for: record the real high-water mark.
-            self._log(load_id, "overflow", reserved_upto=int(top))
         return LoadResult(offered=offered, inserted=inserted)

@@ -58,25 +58,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def plan_size_bound(df: DataFrame) -> int | None:
-    """The optimizer's upper bound on ``df``'s size in bytes (file sizes for scans)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
 def maybe_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Broadcast ``df`` when its size bound is at most ``max_bytes``.
+    """``df`` written once, and broadcast if what was written is at most ``max_bytes``.
 
-    Beyond that (or when no bound is known) the join is left to the planner,
-    which shuffles both sides; adaptive execution may still broadcast at run
-    time once it has measured the side.
+    The planner only bounds an aggregate's size by that of its input.  Written to
+    the shared work folder, its true size is known.
     """
-    size = plan_size_bound(df)
-    if size is not None and size <= max_bytes:
-        return F.broadcast(df)
-    return df
+    spark = df.sparkSession
+    path = new_work_dir(spark, "small")
+    df.write.parquet(path)
+    fs, folder = hadoop_fs(spark, path)
+    written = spark.read.schema(df.schema).parquet(path)
+    return F.broadcast(written) if fs.getContentSummary(folder).getLength() <= max_bytes else written
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -106,18 +99,3 @@ def observed(obs) -> dict | None:
     except Exception:
         return None
     return dict(row) if row is not None else None
-
-
-_EXPENSIVE = ("Window", "Aggregate", "Join", "Generate", "Repartition", "Sort")
-
-
-def is_cheap_to_reread(df: DataFrame) -> bool:
-    """True when ``df`` is a plain scan with projections and filters (no shuffles).
-
-    Such input is read again per pass, with column pruning, instead of cached.
-    """
-    try:
-        plan = df._jdf.queryExecution().optimizedPlan().toString()
-    except Exception:
-        return False
-    return not any(op in plan for op in _EXPENSIVE)

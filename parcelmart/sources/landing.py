@@ -57,23 +57,24 @@ def read_day_lines(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     folder = day_folder(root, day)
     if not path_exists(spark, folder):
         raise FileNotFoundError(f"no landing partition for {day.isoformat()}: {folder}")
-    return read_lines(spark, folder, glob="*.json").withColumn("landing_date", F.lit(day))
+    return read_lines(spark, folder, glob="*.json", exact=False).withColumn("landing_date", F.lit(day))
 
 
 def read_range_lines(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-    """Lines of the ``*.json`` files of every landing day in [first, last]."""
-    lines = read_lines(spark, root, glob="*.json", base_path=root).withColumn("landing_date", _date_of_path())
+    """Lines of the ``*.json`` files of every landing day in [first, last]; other days are not read."""
+    selected = F.lit(True)
     if first is not None:
-        lines = lines.filter(F.col("landing_date") >= F.lit(first))
+        selected &= _date_of_path() >= F.lit(first)
     if last is not None:
-        lines = lines.filter(F.col("landing_date") <= F.lit(last))
-    return lines.drop("year", "month", "day")
+        selected &= _date_of_path() <= F.lit(last)
+    lines = read_lines(spark, root, glob="*.json", base_path=root, where=selected, exact=False)
+    return lines.withColumn("landing_date", _date_of_path()).drop("year", "month", "day")
 
 
 def events_from_lines(lines: DataFrame) -> DataFrame:
     """Raw events from landed lines: blank lines skipped, malformed lines fail.
 
-    ``source_file`` is the landed file's name and ``line_no`` its line number.
+    ``source_file`` is the landed file's name; ``line_no`` orders its lines.
     """
     events = parse_events(non_blank(lines), strict=True)
     return events.select(*EVENT_FIELDS, "landing_date", F.col("file_name").alias("source_file"), "line_no")

@@ -48,11 +48,24 @@ def number_lines(lines: DataFrame) -> DataFrame:
     ).drop("_before", "_pos", "_first_pos", "block_start")
 
 
-def read_lines(spark: SparkSession, paths, glob: str | None = None, base_path: str | None = None) -> DataFrame:
+def order_lines(lines: DataFrame) -> DataFrame:
+    """Add a ``line_no`` that only rises from line to line of a file, without a second scan or a join.
+
+    A split's rows count up from its first byte.  As a scan task holds at most one
+    split's size in bytes, and a line has at least two, no split reaches the next.
+    """
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return lines.withColumn("line_no", F.col("block_start") + in_task + 1).drop("block_start")
+
+
+def read_lines(
+    spark: SparkSession, paths, glob: str | None = None, base_path: str | None = None, where=None, exact: bool = True
+) -> DataFrame:
     """Rows ``file_path, file_name, line_no, line`` for every line of the files.
 
-    ``glob`` filters file names (e.g. ``*.json``).  Blank lines are kept so that
-    numbering matches the file; callers drop them.
+    ``glob`` filters file names (e.g. ``*.json``), and ``where`` the folders by their
+    partition columns.  Blank lines are kept so that numbering matches the file;
+    callers drop them.  Without ``exact``, ``line_no`` gives only the lines' order.
     """
     reader = spark.read.option("lineSep", "\n")
     if glob:
@@ -60,7 +73,9 @@ def read_lines(spark: SparkSession, paths, glob: str | None = None, base_path: s
     if base_path:
         reader = reader.option("basePath", base_path)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return number_lines(with_file_metadata(reader.text(paths)))
+    text = reader.text(paths)
+    lines = with_file_metadata(text if where is None else text.where(where))
+    return number_lines(lines) if exact else order_lines(lines)
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
@@ -68,11 +83,20 @@ def non_blank(lines: DataFrame) -> DataFrame:
 
 
 _CORRUPT = "_corrupt_record"
+_FIELD = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
+_OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+
 
+def is_one_object(line) -> F.Column:
+    """True when the text is exactly one complete JSON object, white space around it aside.
 
-def _looks_like_object(line) -> F.Column:
-    t = F.trim(line)
-    return t.startswith("{") & t.endswith("}")
+    As the only element of an array, it leaves no room for a second one or for text
+    after it, unless that text closes the array itself; as the only field of an
+    object, it leaves no room for that.
+    """
+    elements = F.from_json(F.concat(F.lit("["), line, F.lit("]")), _OBJECTS)
+    field = F.from_json(F.concat(F.lit('{"line":'), line, F.lit("}")), _FIELD)
+    return F.coalesce((F.size(elements) == 1) & elements[0].isNotNull() & field["line"].isNotNull(), F.lit(False))
 
 
 def parse_events(lines: DataFrame, strict: bool = True) -> DataFrame:
@@ -87,7 +111,7 @@ def parse_events(lines: DataFrame, strict: bool = True) -> DataFrame:
         # The filter references the whole parsed struct, so the parse (and its
         # failure on a malformed line) cannot be pruned away.
         ok = F.when(
-            ~_looks_like_object(F.col("line")),
+            ~is_one_object(F.col("line")),
             F.raise_error(F.concat(F.lit("malformed JSON line in "), F.col("file_name"), F.lit(": "), F.col("line"))),
         ).otherwise(F.col("_e").isNotNull())
         return out.where(ok).select(
@@ -96,7 +120,7 @@ def parse_events(lines: DataFrame, strict: bool = True) -> DataFrame:
     schema = T.StructType(RAW_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     out = lines.withColumn("_e", parsed)
-    bad = F.col("_e").isNull() | F.col(f"_e.{_CORRUPT}").isNotNull() | ~_looks_like_object(F.col("line"))
+    bad = F.col("_e").isNull() | F.col(f"_e.{_CORRUPT}").isNotNull() | ~is_one_object(F.col("line"))
     return out.select(
         *lines.columns,
         *[F.when(~bad, F.col(f"_e.{f}")).alias(f) for f in EVENT_FIELDS],
