@@ -36,7 +36,7 @@ TAG = "spdx license identifier"
 FREEDOM = {
     "cc0": 1.0, "public-domain": 1.0, "mit": 1.0, "bsd": 1.0, "apache": 1.0, "cc-by": 0.9, "mpl": 0.7,
     "cc-by-sa": 0.6, "lgpl": 0.6, "gpl": 0.5, "agpl": 0.4, "cc-by-nd": 0.2, "cc-by-nc": 0.2, "other": 0.3, "reserved": 0.0,
-}
+}
 NO_NOTICE = 0.5
 
 # Bytes that separate words: ASCII apart from digits and lower-case letters.
@@ -159,7 +159,7 @@ def licence_notices(text: str) -> Column:
     scan = per_text(
         scan_licences, n_words="long", n_base="long", first_word="long", last_word="long",
         base_labels="string", labels="string", score="double",
-    )
+    )
     return scan(F.col(text))
 
 

@@ -5,15 +5,14 @@ from __future__ import annotations
 import base64
 import math
 import os
-import re
 import zlib
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.llm.tables import stored
@@ -25,39 +24,20 @@ END_OF_TEXT = "<|endoftext|>"
 # The vocabulary's rule for splitting a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No token crosses a single space between two words.
-BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+TEXTS_AT_ONCE = 500
 
 
-class TokenIds(dict):
-    """Little-endian 32-bit token ids of words with their leading space; frequent ones are encoded once."""
-
-    MAX_WORDS = 200_000
-
-    def __init__(self, ranks_file: str):
-        with open(ranks_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        special = {END_OF_TEXT: len(ranks)}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.MAX_WORDS:
-            self.clear()
-        self[word] = ids = self.encode(" " + word)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        ids = self.encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else self.encoding.encode_ordinary(text)
-        return np.array(ids, "<u4").tobytes()
-
-    def of_text(self, text: str) -> bytes:
-        first, *others = BETWEEN_WORDS.split(text)
-        return b"".join(chain([self.encode(first)], map(self.__getitem__, others)))
+@cache
+def encoding(ranks_file: str) -> tiktoken.Encoding:
+    """Byte-level BPE from a file of tokens in order of their merging."""
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-@cache
-def token_ids(ranks_file: str) -> TokenIds:
-    return TokenIds(ranks_file)
+def text_ids(text: str, ranks_file: str) -> np.ndarray:
+    """Token ids of a whole text; the end-of-text marker in it is one token."""
+    return encoding(ranks_file).encode_to_numpy(text, allowed_special="all").astype("<u4")
 
 
 def cut_pieces(ids: bytes, max_tokens: int) -> list[tuple[int, int]]:
@@ -67,31 +47,30 @@ def cut_pieces(ids: bytes, max_tokens: int) -> list[tuple[int, int]]:
     return [(0, min(first, total)), *((start, max_tokens) for start in range(first, total, max_tokens))]
 
 
-def document_pieces(text: Column, ranks_file: str, max_tokens: int = MAX_TOKENS, with_ids: bool = False) -> Column:
-    """Each whole text's token ids and closing id, in pieces of at most ``max_tokens``.
+def document_pieces(docs: DataFrame, ranks_file: str, max_tokens: int = MAX_TOKENS, with_ids: bool = False) -> DataFrame:
+    """Token ids and closing id of each whole text (``doc_id``, ``text``), in pieces of at most ``max_tokens``.
 
-    An array of structs with ``piece``, ``start``, ``length`` and ``ids_crc32``, and
-    with ``ids`` if asked for (32-bit little-endian). An empty text or a null is its
-    closing id alone.
+    One row per piece with ``doc_id``, ``piece``, ``start``, ``length`` and
+    ``ids_crc32``, and with ``ids`` if asked for (32-bit little-endian). An empty
+    text or a null is its closing id alone.
     """
     end = np.array([END_ID], "<u4").tobytes()
-    fields = "piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    fields = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    fields |= {"ids": pa.binary()} if with_ids else {}
 
-    def run(texts: pa.Array) -> pa.Array:
-        encoder, rows, ends = token_ids(ranks_file), [], [0]
-        for text in texts:
-            ids = encoder.of_text(text.as_py() or "") + end
-            for piece, (start, length) in enumerate(cut_pieces(ids, max_tokens)):
-                part = ids[4 * start : 4 * (start + length)]
-                rows.append((piece, start, length, zlib.crc32(part), part))
-            ends.append(len(rows))
-        kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()][: 4 + with_ids]
-        columns = list(zip(*rows)) or [()] * 5
-        names = [field.split()[0] for field in fields.split(", ")]
-        structs = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            rows = []
+            for doc_id, text in zip(*(column.to_pylist() for column in texts.columns)):
+                ids = text_ids(text or "", ranks_file).tobytes() + end
+                for piece, (start, length) in enumerate(cut_pieces(ids, max_tokens)):
+                    part = ids[4 * start : 4 * (start + length)]
+                    rows.append((doc_id, piece, start, length, zlib.crc32(part), part))
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), fields.values())]
+            yield pa.RecordBatch.from_arrays(columns, list(fields))
 
-    return F.arrow_udf(run, f"array<struct<{fields.replace(' ', ':').replace(',:', ',')}>>")(text)
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def best_fit(sizes: np.ndarray, capacity: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -123,7 +102,7 @@ def pack_pieces(
     max_documents: int | None = None,
     max_attention: int | None = None,
     weights: tuple[float, float, float] = (1.0, 0.001, 0.001),
-    group_size: int = 8192,
+    group_size: int = 4096,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (``length`` and other columns).
 
@@ -162,8 +141,7 @@ def pack_pieces(
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
     """Pieces of all documents (``doc_id``, ``text``), packed into sequences of at most 1,024 tokens."""
     ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = docs.select("doc_id", document_pieces(F.col("text"), ranks_file, with_ids=with_ids).alias("pieces"))
-    return pack_pieces(stored(pieces.select("doc_id", F.inline("pieces")), "pieces"))
+    return pack_pieces(stored(document_pieces(docs, ranks_file, with_ids=with_ids), "pieces"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

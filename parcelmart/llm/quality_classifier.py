@@ -38,7 +38,7 @@ class QualityModel:
         """The probability for each whole text of a column; a null counts as an empty text."""
 
         def run(texts: pa.Array) -> pa.Array:
-            features = [text_features(text or b"") for text in texts.to_pylist()]
+            features = [text_features(text.as_py() or b"") for text in texts]
             return pa.array(self.probability(np.array(features).reshape(-1, N_FEATURES)), pa.float64())
 
         return F.arrow_udf(run, "double")(F.col(text).cast("binary"))

@@ -39,7 +39,7 @@ def per_text(function: Callable[[bytes], tuple], **fields: str) -> Callable[[Col
     """
 
     def run(texts: pa.Array) -> pa.Array:
-        rows = [function(text or b"") for text in texts.to_pylist()]
+        rows = [function(text.as_py() or b"") for text in texts]
         columns = zip(*rows) if rows else [[] for _ in fields]
         arrays = [pa.array(values, ARROW_TYPES[kind]) for values, kind in zip(columns, fields.values())]
         return pa.StructArray.from_arrays(arrays, list(fields))

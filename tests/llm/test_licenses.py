@@ -44,4 +44,4 @@ def test_odd_texts(spark):
     found = [r[0] for r in spark.createDataFrame(rows, "text string, score int").select(licence_notices("text")).collect()]
     assert [(r.n_words, r.n_base, r.first_word, r.score) for r in found] == [
         (0, 0, None, NO_NOTICE), (0, 0, None, NO_NOTICE), (200_003, 1, 200_000, 0.0),
-    ]
+    ]

@@ -7,14 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from parcelmart.llm.packing import best_fit, cut_pieces, pack_documents, pack_pieces, token_ids
+from parcelmart.llm.packing import best_fit, cut_pieces, pack_documents, pack_pieces, text_ids
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TOKENIZER = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
 
 
 def ids_of(text):
-    return np.frombuffer(token_ids(os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).of_text(text), "<u4").tolist()
+    return text_ids(text, os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).tolist()
 
 
 @settings(max_examples=400)
@@ -24,7 +24,7 @@ def test_ids_equal_those_of_the_whole_text(text):
 
 
 def test_ids_of_special_and_long_texts():
-    for text in ("", " ", "a <|endoftext|> b<|endoftext|>", "it's  we'll   x", "ab" * 20_000, " " * 3000 + "x", "the word " * 5000):
+    for text in ("", " ", "a <|endoftext|> b<|endoftext|>", "it's  we'll   x", "ab" * 20_000, " " * 500_000 + "x", "the word " * 5000):
         assert ids_of(text) == TOKENIZER.encode(text, add_special_tokens=False).ids
 
 

@@ -56,7 +56,7 @@ def test_groups_of_odd_documents(spark):
     rows = [
         (5, text, 1), (3, text.upper(), 1), (9, text.replace("w150 ", "other "), 1), (4, "quite another text here", 1),
         (8, "", 1), (6, None, 1), (7, " \n", 1), (None, text, 1), (4, "quite another text here", 1), (None, "no id and no partner", 1),
-    ]
+    ]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id int")).collect()
     groups = sorted((r.doc_id or 0, r.component_id or 0) for r in found)
     assert groups == [(0, 0), (0, 3), (3, 3), (4, 4), (4, 4), (5, 3), (6, 6), (7, 6), (8, 6), (9, 3)]
