@@ -7,7 +7,7 @@ of each key, and anti-joined with the stored fact, so replays insert nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmart.functions.keys import canonical_uuid
@@ -104,5 +104,25 @@ def with_event_ids(new_facts: DataFrame, above: int) -> tuple[DataFrame, int]:
     return numbered.drop("_file", "_row", "_begin"), total
 
 
+def in_even_files(sorted_facts: DataFrame, rows_per_file: int) -> DataFrame:
+    """Facts laid out so that a write by date fills each file with ``rows_per_file`` rows of a date, in order.
+
+    ``sorted_facts`` is read from Parquet files sorted by date, hub, status and id over
+    all files.  A fact's place within its date follows from its place in its file and the
+    counts of the date's earlier files, so no task holds more of a date than its files do.
+    """
+    placed = sorted_facts.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    runs = placed.groupBy("date_key", "_file").agg(
+        F.count("*").alias("_n"), F.min("_row").alias("_first"), F.min(F.struct("hub_id", "status", "event_id")).alias("_low")
+    )
+    earlier = Window.partitionBy("date_key").orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    place = F.col("_before") + F.col("_row") - F.col("_first")
+    chunk = F.floor(place / F.lit(rows_per_file)).alias("_chunk")
+    chunks = placed.join(maybe_broadcast(runs.drop("_n", "_low")), ["date_key", "_file"]).select(*FACT_COLUMNS, chunk)
+    # A range never splits one (date, chunk), so no chunk is spread over two files.
+    return chunks.repartitionByRange("date_key", "_chunk").sortWithinPartitions("date_key", "_chunk", "hub_id", "status", "event_id")
+
+
 def fact_rows(df: DataFrame) -> DataFrame:
     return df.select(*FACT_COLUMNS)

@@ -18,7 +18,8 @@ from parcelmart.operators import audits, checks, defects, dimensions, facts, gra
 from parcelmart.operators.dedupe import repeated_keys
 from parcelmart.operators.enrich import enrich
 from parcelmart.operators.quality import quarantined_rows, valid_rows
-from parcelmart.plans import pipeline, reports, sql_reports
+from parcelmart.plans import pipeline, reports, sql_reports, upkeep
+from parcelmart.plans.ingest import Zones, daily_ingest as run_daily_ingest
 from parcelmart.plans.star import Warehouse
 from parcelmart.plans.transform import kept_rows, read_processed, transform_day as run_transform_day
 from parcelmart.plans.transform import transform_range as run_transform_range
@@ -247,6 +248,16 @@ def hub_scan_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.hub_scan_gaps(_star(spark, input_dir), new_work_dir(spark, "scan-gaps"))
 
 
+def shipment_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One tracking document per shipment, stored sorted by shipment id."""
+    return reports.shipment_timeline(_star(spark, input_dir), new_work_dir(spark, "timelines"))
+
+
+def hub_open_parcels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Undelivered parcels per hub at the end of every day of the landing period."""
+    return reports.hub_open_parcels(_star(spark, input_dir), *landing_span(_raw(spark, input_dir)))
+
+
 def hub_dwell_time(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.hub_dwell_time(_star(spark, input_dir))
 
@@ -349,14 +360,12 @@ def quarantine_sink(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def daily_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Land, transform and load every landing day; then run the whole job again."""
-    from parcelmart.plans.ingest import Zones, daily_ingest as run
-
     raw = _raw(spark, input_dir)
     first, last = landing_span(raw)
     zones = Zones.under(new_work_dir(spark, "ingest"))
     wh = pipeline.new_warehouse(spark, input_dir, "ingest-star")
-    run(spark, raw, zones, wh, first, last)
-    run(spark, raw, zones, wh, first, last)
+    run_daily_ingest(spark, raw, zones, wh, first, last)
+    run_daily_ingest(spark, raw, zones, wh, first, last)
     return wh.fact()
 
 
@@ -388,6 +397,63 @@ def load_day(spark: SparkSession, input_dir: str) -> DataFrame:
     return load_one_day(wh, processed, first)
 
 
+# ------------------------------------------------------------- upkeep of the warehouse
+def _own_warehouse(spark: SparkSession, input_dir: str, label: str) -> Warehouse:
+    """A loaded warehouse that the job may change."""
+    wh = pipeline.new_warehouse(spark, input_dir, label)
+    wh.load(pipeline.processed(spark, input_dir))
+    return wh
+
+
+def fact_compaction(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Order each date's facts by hub and status in few files; report the files before and after."""
+    _raw(spark, input_dir)
+    return upkeep.compact_facts(_own_warehouse(spark, input_dir, "compacted-star"))
+
+
+def merge_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Merge hubs and partners spelt alike; return the facts with the members they now have."""
+    _raw(spark, input_dir)
+    wh = _own_warehouse(spark, input_dir, "merged-star")
+    upkeep.merge_name_variants(wh, new_work_dir(spark, "merged-members"))
+    return reports.named_facts(wh.star()).select(
+        "shipment_id", "event_time", "status", "hub_id", "hub_code", "partner_id", "partner_name"
+    )
+
+
+def restate_day(spark: SparkSession, input_dir: str, day: dt.date = dt.date(2026, 4, 15)) -> DataFrame:
+    """Correct a landing day in a loaded warehouse: every tenth line withdrawn, impossible weights emptied."""
+    raw = _raw(spark, input_dir)
+    zones = Zones.under(new_work_dir(spark, "restated"))
+    wh = pipeline.new_warehouse(spark, input_dir, "restated-star")
+    run_daily_ingest(spark, raw, zones, wh, *landing_span(raw))
+    corrected = raw.where((F.col("landing_date") == F.lit(day)) & (F.col("line_no") % 10 != 0)).withColumn(
+        "weight_kg", F.when(F.col("weight_kg") <= 0, F.lit(None)).otherwise(F.col("weight_kg"))
+    )
+
+    def land_and_transform():
+        landing.land_events(corrected, zones.raw)
+        run_transform_day(spark, zones.raw, zones.processed, zones.quarantine, day)
+
+    upkeep.restate_day(wh, zones.processed, day, land_and_transform, new_work_dir(spark, "restated-facts"))
+    return reports.named_facts(wh.star()).select("event_id", *reports.NAMED_FACT_COLUMNS)
+
+
+def hub_daily_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load the landing days one by one, refreshing a stored summary per hub and date after each."""
+    _raw(spark, input_dir)
+    wh = pipeline.new_warehouse(spark, input_dir, "refreshed-star")
+    zone = new_work_dir(spark, "refresh-processed")
+    pipeline.processed(spark, input_dir).repartition("landing_date").write.partitionBy("landing_date").parquet(zone)
+    processed = spark.read.parquet(zone)
+    summary = upkeep.HubDailySummary(wh, new_work_dir(spark, "hub-daily"))
+    for (day,) in processed.select("landing_date").distinct().orderBy("landing_date").collect():
+        rows = processed.where(F.col("landing_date") == F.lit(day))
+        wh.load(rows, reread=True)
+        summary.refresh(day, rows.select(F.col("event_date").alias("date_key")))
+    return summary.rows()
+
+
 # ------------------------------------------------------------- partner feed text
 def landing_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     from parcelmart.operators import feed

@@ -8,6 +8,8 @@ as ``row_number() <= n`` so Spark limits each group before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,6 +136,16 @@ def hourly_volume(star: Star) -> DataFrame:
 
 
 # --------------------------------------------------------------- further reports
+NAMED_FACT_COLUMNS = (
+    "shipment_id", "hub_code", "partner_name", "date_key", "event_time", "status", "weight_kg", "destination_pincode", "is_delayed",
+)
+
+
+def named_facts(star: Star) -> DataFrame:
+    """All facts with the names of their hub and partner."""
+    return star.fact.join(_hubs(star, "hub_code"), "hub_id", "left").join(_partners(star), "partner_id", "left")
+
+
 def hub_stratified_sample(star: Star, n: int = 50, seed: int = 17) -> DataFrame:
     """Up to n facts per hub, chosen by a seeded hash order (a uniform subset)."""
     order = F.xxhash64(F.lit(seed), "shipment_id", "event_time", "status")
@@ -262,7 +274,7 @@ def stuck_shipments(star: Star, hours: float = 72.0) -> DataFrame:
     """Undelivered shipments idle for more than ``hours`` before the newest event."""
     newest = star.fact.agg(F.max("event_time")).first()[0]
     per = star.fact.groupBy("shipment_id").agg(
-        F.count_if(F.col("status").isin("DELIVERED", "RETURNED_TO_ORIGIN")).alias("_done"),
+        F.count_if(F.col("status").isin(*CLOSING_STATUSES)).alias("_done"),
         _last_fact().alias("_l"),
     )
     t = F.lit(newest).cast("timestamp_ntz")
@@ -351,6 +363,58 @@ def hub_scan_gaps(star: Star, gaps_path: str, hours: float = 48) -> DataFrame:
     )
 
 
+def shipment_timeline(star: Star, path: str) -> DataFrame:
+    """One document per shipment with all its scans in order, stored at ``path``.
+
+    The documents are sorted by shipment over all files, so looking one up reads only
+    the row groups whose range holds its id.
+    """
+    scan = F.struct("event_time", "status", "hub_code", "hub_city", "partner_name", "is_delayed")
+    scans = star.fact.join(_hubs(star, "hub_code", "hub_city"), "hub_id", "left").join(_partners(star), "partner_id", "left")
+    documents = scans.groupBy("shipment_id").agg(F.array_sort(F.collect_list(scan)).alias("scans"))
+    documents.repartitionByRange("shipment_id").sortWithinPartitions("shipment_id").write.parquet(path)
+    return star.fact.sparkSession.read.schema(documents.schema).parquet(path)
+
+
+CLOSING_STATUSES = ("DELIVERED", "RETURNED_TO_ORIGIN")
+
+
+def hub_open_parcels(star: Star, first: dt.date, last: dt.date, idle_days: int = 3) -> DataFrame:
+    """Undelivered shipments per hub at the end of each day from ``first`` to ``last``, and those idle for over ``idle_days``.
+
+    A shipment stays at the hub of a scan from that day until the day of its next scan or of
+    the scan that closes it.  Each stay adds one to its hub on its first day and takes one away
+    after its last, so only the totals per hub are spread over the calendar.
+    """
+    scans = Window.partitionBy("shipment_id").orderBy("event_time", "status")
+    day = F.to_date("event_time")
+    stays = star.fact.select(
+        "hub_id",
+        day.alias("day"),
+        F.lead(day).over(scans).alias("next_day"),
+        F.min(F.when(F.col("status").isin(*CLOSING_STATUSES), day)).over(Window.partitionBy("shipment_id")).alias("closed"),
+    )
+    begin = F.greatest("day", F.lit(first))
+    end = F.least("next_day", "closed", F.lit(last + dt.timedelta(days=1)))
+    idle = F.least(F.greatest(F.date_add("day", idle_days), begin), end)
+    changes = stays.select("hub_id", begin.alias("begin"), end.alias("end"), idle.alias("idle")).where("begin < end").select(
+        "hub_id",
+        F.inline(F.array(*[
+            F.struct(F.col(when).alias("day"), F.lit(opened).alias("opened"), F.lit(idled).alias("idled"))
+            for when, opened, idled in (("begin", 1, 0), ("idle", 0, 1), ("end", -1, -1))
+        ])),
+    )
+    daily = changes.groupBy("hub_id", "day").agg(F.sum("opened").alias("opened"), F.sum("idled").alias("idled"))
+    hub = Window.partitionBy("hub_id").orderBy("day")
+    levels = daily.select(
+        "hub_id", "day", F.lead("day").over(hub).alias("until"),
+        F.sum("opened").over(hub).alias("open_shipments"), F.sum("idled").over(hub).alias("idle_shipments"),
+    ).where("open_shipments > 0")
+    return levels.select(
+        F.explode(F.sequence("day", F.date_sub("until", 1))).alias("snapshot_date"), "hub_id", "open_shipments", "idle_shipments"
+    )
+
+
 def hub_dwell_time(star: Star) -> DataFrame:
     """Hours from each AT_HUB scan to the shipment's next scan, per hub."""
     visits = _with_next(star).where((F.col("status") == "AT_HUB") & F.col("_next_time").isNotNull())

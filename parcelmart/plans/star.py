@@ -3,15 +3,15 @@
 Layout::
 
     <root>/dim_hub/version=NNNNNN/       whole table per version (Type 1 upserts)
-    <root>/dim_partner/                  append-only
+    <root>/dim_partner/version=NNNNNN/   likewise
     <root>/dim_date/                     append-only
-    <root>/fact_shipment_events/date_key=YYYY-MM-DD/   append-only
+    <root>/fact_shipment_events/date_key=YYYY-MM-DD/   loads append; corrections replace whole dates
     <root>/_load_log/                    one row per load step (id reservations)
 
-``dim_hub`` changes in place under a Type 1 upsert, so each load writes a new
-complete version and readers take the newest committed one: a reader never sees
-a half-written table, and an interrupted load leaves the previous version.
-Everything else only grows, so an anti-join on the natural key plus an append
+Hubs and partners are small and can change in place, so a load that changes them
+writes a new complete version and readers take the newest committed one: a reader
+never sees a half-written table, and an interrupted load leaves the previous version.
+Loads only add dates and facts, so an anti-join on the natural key plus an append
 is idempotent.  Fact ids are reserved in the load log before the append, so a
 crash between the two steps can waste ids but never reuse them.
 """
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from parcelmart import schemas as S
 from parcelmart.operators import checks, dimensions, facts
-from parcelmart.session import list_dir, new_work_dir, observed, path_exists
+from parcelmart.session import hadoop_fs, list_dir, new_work_dir, observed, path_exists
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -82,7 +82,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self) -> bool:
-        return bool(self._hub_versions())
+        return bool(self._versions("dim_hub"))
 
     # ------------------------------------------------------------ set-up
     @classmethod
@@ -92,10 +92,9 @@ class Warehouse:
         if wh.exists():
             return wh
         # dim_hub comes last: it marks the warehouse as complete.
-        partners.select(F.col("partner_id").cast("int"), "partner_name").write.mode("overwrite").parquet(
-            wh._path("dim_partner")
-        )
-        wh._write_hub_version(
+        wh.write_version("dim_partner", partners.select(F.col("partner_id").cast("int"), "partner_name"))
+        wh.write_version(
+            "dim_hub",
             hubs.select(
                 F.col("hub_id").cast("int"),
                 "hub_code",
@@ -104,22 +103,27 @@ class Warehouse:
                 F.col("valid_from").cast("date"),
                 F.col("valid_to").cast("date"),
                 F.col("is_current").cast("boolean"),
-            )
+            ),
         )
         return wh
 
     # ------------------------------------------------------------ reading
-    def _hub_versions(self) -> list[str]:
-        names = list_dir(self.spark, self._path("dim_hub"))
-        done = [n for n in names if n.startswith("version=") and path_exists(
-            self.spark, f"{self._path('dim_hub')}/{n}/_SUCCESS")]
-        return sorted(done)
+    def _versions(self, table: str) -> list[str]:
+        """Folders of the complete versions of a dimension, oldest first."""
+        folders = [f"{self._path(table)}/{n}" for n in list_dir(self.spark, self._path(table)) if n.startswith("version=")]
+        return [f for f in folders if path_exists(self.spark, f"{f}/_SUCCESS")]
 
-    def dim_hub(self) -> DataFrame:
-        versions = self._hub_versions()
+    def _newest(self, table: str, schema: T.StructType) -> DataFrame:
+        versions = self._versions(table)
         if not versions:
-            return self.spark.createDataFrame([], S.DIM_HUB_SCHEMA)
-        return self.spark.read.schema(S.DIM_HUB_SCHEMA).parquet(f"{self._path('dim_hub')}/{versions[-1]}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(versions[-1])
+
+    def dim_hub(self) -> DataFrame:
+        return self._newest("dim_hub", S.DIM_HUB_SCHEMA)
+
+    def dim_partner(self) -> DataFrame:
+        return self._newest("dim_partner", S.DIM_PARTNER_SCHEMA)
 
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
         path = self._path(table)
@@ -127,15 +131,19 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", path).parquet(path)
 
-    def dim_partner(self) -> DataFrame:
-        return self._read("dim_partner", S.DIM_PARTNER_SCHEMA)
-
     def dim_date(self) -> DataFrame:
         return self._read("dim_date", S.DIM_DATE_SCHEMA)
 
     def fact(self) -> DataFrame:
         return self._read("fact_shipment_events", S.FACT_SCHEMA).select(*S.FACT_COLUMNS)
 
+    def fact_files(self) -> DataFrame:
+        """Stored fact files that hold rows: ``date_key, file, facts, low_hub, high_hub``."""
+        rows = self._read("fact_shipment_events", S.FACT_SCHEMA).select("date_key", "hub_id", F.col("_metadata.file_path").alias("file"))
+        return rows.groupBy("date_key", "file").agg(
+            F.count("*").alias("facts"), F.min("hub_id").alias("low_hub"), F.max("hub_id").alias("high_hub")
+        )
+
     def star(self) -> Star:
         return Star(self.dim_hub(), self.dim_partner(), self.dim_date(), self.fact())
 
@@ -143,12 +151,53 @@ class Warehouse:
         return self._read("_load_log", _LOG_SCHEMA)
 
     # ------------------------------------------------------------ writing
-    def _write_hub_version(self, rows: DataFrame) -> None:
-        versions = list_dir(self.spark, self._path("dim_hub"))
-        numbers = [int(v.split("=", 1)[1]) for v in versions if v.startswith("version=")]
-        nxt = max(numbers, default=0) + 1
-        # dim_hub is small and bounded by the hub network; one file per version.
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{self._path('dim_hub')}/version={nxt:06d}")
+    def write_version(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of a dimension from now on."""
+        names = list_dir(self.spark, self._path(table))
+        latest = max([int(n.split("=", 1)[1]) for n in names if n.startswith("version=")], default=0)
+        # Hubs and partners are few, so one file holds a version.
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self._path(table)}/version={latest + 1:06d}")
+
+    def replace_facts(self, rows: DataFrame, dates: DataFrame, rows_per_file: int = 100_000) -> None:
+        """Put ``rows`` in place of all stored facts of ``dates`` (its column ``date_key``).
+
+        A date's facts end up ordered by hub and status over as few files as hold
+        ``rows_per_file`` each.  The new rows are complete in a folder of their own before
+        a stored file goes; if the exchange breaks off, the next load or replacement
+        finishes it from there.  Meanwhile readers may find some dates old and some new.
+        """
+        self.finish_replacement()
+        new = f"{self._path('_replacements')}/{uuid.uuid4().hex}"
+        order = ("date_key", "hub_id", "status", "event_id")
+        dates.select("date_key").distinct().write.parquet(f"{new}/dates")
+        facts.fact_rows(rows).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{new}/facts")
+        self._exchange(new, rows_per_file)
+        fs, folder = hadoop_fs(self.spark, new)
+        fs.delete(folder, True)
+
+    def finish_replacement(self) -> None:
+        """Finish a replacement of facts that broke off after its new rows were complete."""
+        root = self._path("_replacements")
+        for name in list_dir(self.spark, root):
+            if not name.startswith("done-") and path_exists(self.spark, f"{root}/{name}/facts/_SUCCESS"):
+                self._exchange(f"{root}/{name}")
+                fs, folder = hadoop_fs(self.spark, f"{root}/{name}")
+                fs.rename(folder, folder.getParent().suffix(f"/done-{name}"))
+
+    def _exchange(self, new: str, rows_per_file: int = 100_000) -> None:
+        rows = self.spark.read.schema(S.FACT_SCHEMA).parquet(f"{new}/facts")
+        (
+            facts.fact_rows(facts.in_even_files(rows, rows_per_file))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", rows_per_file)
+            .partitionBy("date_key")
+            .parquet(self._path("fact_shipment_events"))
+        )
+        dates = self.spark.read.schema("date_key date").parquet(f"{new}/dates")
+        emptied = dates.join(rows.select("date_key").distinct(), "date_key", "left_anti")
+        for (day,) in emptied.collect():  # dates are bounded by the calendar
+            rows.drop("date_key").limit(0).write.mode("overwrite").parquet(f"{self._path('fact_shipment_events')}/date_key={day}")
 
     def _log(self, load_id: str, step: str, reserved_upto=None, offered=None, inserted=None) -> None:
         row = [(load_id, step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reserved_upto, offered, inserted)]
@@ -210,6 +259,7 @@ class Warehouse:
             days.unpersist()
 
     def _load_with(self, processed: DataFrame, days: DataFrame, load_date, validate: bool) -> LoadResult:
+        self.finish_replacement()
         hub, partners, dates = self.plan_dimensions(processed, load_date, days)
         if validate:
             violations = checks.column_violations(processed, hub, partners, dates)
@@ -219,9 +269,9 @@ class Warehouse:
                 raise ValueError(f"rows break the warehouse's column rules: {detail}")
         load_id = uuid.uuid4().hex
         if self._hub_changes(processed, days):
-            self._write_hub_version(hub)
+            self.write_version("dim_hub", hub)
         if not partners.isEmpty():
-            partners.write.mode("append").parquet(self._path("dim_partner"))
+            self.write_version("dim_partner", self.dim_partner().unionByName(partners))
         if not dates.isEmpty():
             dates.write.mode("append").parquet(self._path("dim_date"))
 
