@@ -405,6 +405,14 @@ def _own_warehouse(spark: SparkSession, input_dir: str, label: str) -> Warehouse
     return wh
 
 
+def publish_star_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Name the loaded star's tables for other sessions, and list their columns from one of them."""
+    wh = pipeline.loaded_warehouse(spark, input_dir)
+    database = wh.root.rsplit("/", 1)[-1].replace("-", "_")
+    wh.publish(database)
+    return sql_reports.published_columns(spark, database)
+
+
 def fact_compaction(spark: SparkSession, input_dir: str) -> DataFrame:
     """Order each date's facts by hub and status in few files; report the files before and after."""
     _raw(spark, input_dir)

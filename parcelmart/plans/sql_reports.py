@@ -6,6 +6,8 @@ same rows as the DataFrame report of the same name.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,18 @@ def run_sql(spark: SparkSession, star: Star, name: str) -> DataFrame:
     return spark.sql(statement(name))
 
 
+def run_statements(session: SparkSession, text: str) -> list[DataFrame]:
+    """Run SQL statements that each end with a semicolon at the end of a line."""
+    return [session.sql(part) for part in re.split(r";[ \t]*(?:\n|$)", text) if part.strip()]
+
+
+def published_columns(spark: SparkSession, database: str) -> DataFrame:
+    """Type, rows and filled rows of each column of the published star, read by name in a session of its own."""
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(database)
+    return reduce(DataFrame.unionAll, run_statements(session, statement("star_columns")))
+
+
 def compare_with_dataframes(spark: SparkSession, star: Star) -> DataFrame:
     """One row per report: SQL rows, DataFrame rows, and whether they are the same bag."""
     rows = []

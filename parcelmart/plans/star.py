@@ -76,6 +76,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database: str | None = None
 
     # ----------------------------------------------------------------- paths
     def _path(self, table: str) -> str:
@@ -150,6 +151,32 @@ class Warehouse:
     def load_log(self) -> DataFrame:
         return self._read("_load_log", _LOG_SCHEMA)
 
+    def publish(self, database: str) -> None:
+        """Name the star's tables in ``database`` of the catalog, where other sessions find them.
+
+        Tables that exist stay and are pointed at the present data; each later load through
+        this object does the same.  Sessions that had a table open see new rows after
+        ``REFRESH TABLE``.
+        """
+        self.database = database
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self._path('_catalog')}'")
+        places = {
+            "dim_hub": (S.DIM_HUB_SCHEMA, self._versions("dim_hub")[-1]),
+            "dim_partner": (S.DIM_PARTNER_SCHEMA, self._versions("dim_partner")[-1]),
+            "dim_date": (S.DIM_DATE_SCHEMA, self._path("dim_date")),
+            "fact_shipment_events": (S.FACT_SCHEMA, self._path("fact_shipment_events")),
+        }
+        for table, (schema, place) in places.items():
+            name = f"{database}.{table}"
+            columns = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in schema)
+            parts = "PARTITIONED BY (date_key)" if table == "fact_shipment_events" else ""
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {parts} LOCATION '{place}'")
+            if parts:
+                self.spark.catalog.recoverPartitions(name)
+            else:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+            self.spark.catalog.refreshTable(name)
+
     # ------------------------------------------------------------ writing
     def write_version(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole of a dimension from now on."""
@@ -300,6 +327,8 @@ class Warehouse:
                 .partitionBy("date_key")
                 .parquet(self._path("fact_shipment_events"))
             )
+        if self.database:
+            self.publish(self.database)
         seen = observed(offered_obs)
         offered = int(seen["offered"] or 0) if seen is not None else processed.count()
         return LoadResult(offered=offered, inserted=inserted)

@@ -52,22 +52,30 @@ def _date_of_path() -> F.Column:
     return F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
 
 
-def read_day_lines(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
-    """Lines of one landing day's ``*.json`` files; a missing day is an error."""
+def read_day_lines(spark: SparkSession, root: str, day: dt.date, exact: bool = False) -> DataFrame:
+    """Lines of one landing day's ``*.json`` files; a missing day is an error.
+
+    Only with ``exact`` is ``line_no`` the line's number in its file; otherwise it gives their order.
+    """
     folder = day_folder(root, day)
     if not path_exists(spark, folder):
         raise FileNotFoundError(f"no landing partition for {day.isoformat()}: {folder}")
-    return read_lines(spark, folder, glob="*.json", exact=False).withColumn("landing_date", F.lit(day))
+    return read_lines(spark, folder, glob="*.json", exact=exact).withColumn("landing_date", F.lit(day))
 
 
-def read_range_lines(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-    """Lines of the ``*.json`` files of every landing day in [first, last]; other days are not read."""
+def read_range_lines(
+    spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None, exact: bool = False
+) -> DataFrame:
+    """Lines of the ``*.json`` files of every landing day in [first, last]; other days are not read.
+
+    ``exact`` is as in :func:`read_day_lines`.
+    """
     selected = F.lit(True)
     if first is not None:
         selected &= _date_of_path() >= F.lit(first)
     if last is not None:
         selected &= _date_of_path() <= F.lit(last)
-    lines = read_lines(spark, root, glob="*.json", base_path=root, where=selected, exact=False)
+    lines = read_lines(spark, root, glob="*.json", base_path=root, where=selected, exact=exact)
     return lines.withColumn("landing_date", _date_of_path()).drop("year", "month", "day")
 
 
@@ -80,8 +88,8 @@ def events_from_lines(lines: DataFrame) -> DataFrame:
     return events.select(*EVENT_FIELDS, "landing_date", F.col("file_name").alias("source_file"), "line_no")
 
 
-def read_landed_day(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
-    return events_from_lines(read_day_lines(spark, root, day))
+def read_landed_day(spark: SparkSession, root: str, day: dt.date, exact: bool = False) -> DataFrame:
+    return events_from_lines(read_day_lines(spark, root, day, exact))
 
 
 def read_landed_range(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:

@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from parcelmart.functions.times import hours_between
 from parcelmart.session import list_dir, observed, path_exists
 
 
@@ -176,10 +177,50 @@ def delay_alerts(counts: WindowCounts, min_events: int = 50, min_share: float =
     )
 
 
+class LateArrivals:
+    """``foreachBatch``-style handler that counts a landing day's rows too late for the window jobs.
+
+    Each micro-batch holds one landing day and writes one row to its own folder, so a
+    replayed batch replaces what it wrote.  A row is late if it is older than the newest event
+    of all earlier days by more than the allowed delay.
+    """
+
+    SCHEMA = "landing_date date, processed_rows bigint, late_rows bigint, oldest timestamp_ntz, newest timestamp_ntz, newest_before timestamp_ntz"
+
+    def __init__(self, spark: SparkSession, root: str, delay_hours: int = 48):
+        self.spark, self.root, self.delay = spark, root.rstrip("/"), dt.timedelta(hours=delay_hours)
+
+    def _days(self) -> DataFrame:
+        if not path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.SCHEMA + ", batch_id int")
+        return self.spark.read.schema(self.SCHEMA + ", batch_id int").parquet(self.root)
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        newest_before = self._days().where(F.col("batch_id") < batch_id).agg(F.max("newest")).first()[0]
+        watermark = F.lit(newest_before - self.delay if newest_before else None).cast("timestamp_ntz")
+        rows.groupBy("landing_date").agg(
+            F.count("*").alias("processed_rows"), F.count_if(F.col("event_time") < watermark).alias("late_rows"),
+            F.min("event_time").alias("oldest"), F.max("event_time").alias("newest"),
+        ).withColumn("newest_before", F.lit(newest_before).cast("timestamp_ntz")).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/batch_id={batch_id}"
+        )
+
+    def report(self) -> DataFrame:
+        """Per landing day its watermark, rows, late rows, and the shortest delay that would have kept all of them."""
+        late_by = hours_between("newest_before", "oldest")
+        return self._days().select(
+            "landing_date",
+            (F.col("newest_before") - F.lit(self.delay)).alias("watermark"),
+            "processed_rows",
+            "late_rows",
+            F.when(late_by.isNotNull(), F.greatest(late_by, F.lit(0.0))).alias("needed_delay_hours"),
+        )
+
+
 class ProcessedWindows:
     """``foreachBatch`` handler: transform a landed micro-batch, then count its windows."""
 
-    def __init__(self, counts: WindowCounts, records_carry_origin: bool = False):
+    def __init__(self, counts: WindowCounts | LateArrivals, records_carry_origin: bool = False):
         self.counts = counts
         self.records_carry_origin = records_carry_origin
 

@@ -2,10 +2,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from parcelmart.plans import reports, upkeep
+from parcelmart.plans import reports, sql_reports, upkeep
+from parcelmart.plans.ingest import Zones, tolerant_ingest
 from parcelmart.plans.transform import processed_rows
 from parcelmart.session import new_work_dir
-from parcelmart.sources.zones import write_days
+from parcelmart.sources.zones import read_zone, write_days
+from parcelmart.streaming.windows import LateArrivals
 from tests.rows import raw_frame, uid
 from tests.test_warehouse import fresh, load_rows, snapshot
 
@@ -144,3 +146,47 @@ def test_open_parcels_and_timelines_match_a_walk_over_the_scans(spark):
     documents = {r.shipment_id: r.scans for r in reports.shipment_timeline(wh.star(), new_work_dir(spark, "timelines")).collect()}
     assert [(s.status, s.hub_code, s.partner_name) for s in documents[uid(2)]] == [("AT_HUB", "HUB_0", "PARTNER_0"), ("DELAYED", "HUB_9", "PARTNER_0")]
     assert sum(map(len, documents.values())) == len(times)
+
+
+def test_other_sessions_see_the_published_star_and_later_loads(spark):
+    wh = fresh(spark)
+    load_rows(wh, spark, [scan(1, MONDAY, 1)])
+    database = "published_for_the_test"
+    wh.publish(database)
+    wh.publish(database)
+    for rows, hubs in ((1, 2), (2, 3)):
+        columns = {(r.table_name, r.column_name): r for r in sql_reports.published_columns(spark, database).collect()}
+        assert len(columns) == 24
+        assert columns["fact_shipment_events", "weight_kg"][2:] == ("decimal(6,2)", rows, rows)
+        assert columns["dim_hub", "region"][2:] == ("string", hubs, 1)
+        load_rows(wh, spark, [scan(2, MONDAY, 2, hub="HUB_5", at="2024-01-02T00:00:00")])
+
+
+def test_malformed_lines_are_set_aside_with_their_place(spark, tmp_path):
+    zones = Zones.under(str(tmp_path))
+    folder = tmp_path / "raw/year=2024/month=01/day=08"
+    folder.mkdir(parents=True)
+    line = '{"shipment_id": "%s", "event_time": "2024-01-08T10:00:00", "hub_code": "HUB_0", "hub_city": "CITY_0", "delivery_partner": "PARTNER_0", "status": "AT_HUB", "device": 7}'
+    # The broken lines are made up for the test.
+    (folder / "a.json").write_text("\n".join([line % uid(1), "", line % uid(2), '{"shipment_id": ', line % uid(1)]) + "\n")
+    (folder / "b.json").write_text("\n".join([line % uid(3), "no event"]) + "\n")
+    (folder / "b.txt").write_text("no event\n")
+    wh = fresh(spark)
+    for _ in range(2):
+        tolerant_ingest(spark, zones, wh, MONDAY, MONDAY)
+        assert sorted(r.shipment_id for r in wh.fact().collect()) == [uid(1), uid(2), uid(3)]
+        aside = read_zone(spark, zones.malformed).collect()
+        assert {(r.file_name, r.line_no, r.raw_line) for r in aside} == {("a.json", 4, '{"shipment_id": '), ("b.json", 2, "no event")}
+
+
+def test_late_arrivals_follow_the_newest_event_of_earlier_days(spark):
+    late = LateArrivals(spark, new_work_dir(spark, "late"))
+    days = [["2024-01-05T12:00:00"], ["2024-01-03T12:00:00", "2024-01-03T11:59:59", "2024-01-06T00:00:00"], ["2024-01-07T00:00:00"]]
+    for batch, times in [*enumerate(days), (1, days[1])]:
+        late(processed_rows(raw_frame(spark, [scan(i, MONDAY + dt.timedelta(days=batch), i, at=at) for i, at in enumerate(times)])), batch)
+    got = [tuple(r)[1:] for r in late.report().orderBy("landing_date").collect()]
+    assert got == [
+        (None, 1, 0, None),
+        (dt.datetime(2024, 1, 3, 12), 3, 1, 48 + 1 / 3600),
+        (dt.datetime(2024, 1, 4), 1, 0, 0.0),
+    ]
