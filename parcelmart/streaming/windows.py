@@ -1,180 +1,85 @@
-"""Event-time window counts with an explicit watermark, kept as versioned state.
-
-After micro-batch b the watermark is W_b = (greatest event time seen so far)
-minus the allowed delay.  Rows of batch b+1 older than W_b are dropped as too
-late; the first batch drops nothing.  Windows are [start, start + size) at
-whole UTC hours, sliding by ``slide``, so a row falls in size/slide windows.
-
-Each micro-batch writes one state version, ``state/batch_id=b``: the windows
-that were open before the batch merged with the batch's counts, and one
-``mark`` row holding the greatest event time seen.  A window of version b
-whose end is at or before W_b is emitted by that batch and not carried into
-the next version; since later rows are never older than W_b, it cannot change
-again.  A batch is therefore one Spark job, and a replayed batch rewrites its
-own version from the previous one.  When the input ends, the windows still
-open in the last version are emitted as well.  State is bounded by keys times
-the windows inside the delay.
+"""Event-time windows over the processed zone, read as a stream.
+
+Run a query once after each landing day's transform (``run_day``), so that a day is one
+micro-batch.  Before the next day, Spark moves the watermark to the newest event time seen
+minus the allowed delay, drops what arrives older than that, and emits each window once,
+when the watermark passes its end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelmart.functions.times import hours_between
-from parcelmart.session import list_dir, observed, path_exists
-
-
-class WindowCounts:
-    """``foreachBatch``-style handler keeping per (key, window) sums of measures."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        measures: dict[str, Column],
-        key: str = "hub_code",
-        time_col: str = "event_time",
-        size_hours: int = 1,
-        slide_hours: int = 1,
-        delay_hours: int = 48,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.measures = measures
-        self.key = key
-        self.time_col = time_col
-        self.size = size_hours
-        self.slide = slide_hours
-        self.delay = dt.timedelta(hours=delay_hours)
-        self._last: tuple[int, dt.datetime | None] | None = None
-
-    # ------------------------------------------------------------ state
-    def _state_path(self) -> str:
-        return f"{self.root}/state"
-
-    def _schema(self) -> str:
-        cols = ", ".join(f"{m} bigint" for m in self.measures)
-        return f"kind string, {self.key} string, window_start timestamp_ntz, {cols}"
-
-    def _committed(self) -> list[int]:
-        names = list_dir(self.spark, self._state_path())
-        ids = [int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")]
-        return sorted(i for i in ids if path_exists(self.spark, f"{self._state_path()}/batch_id={i}/_SUCCESS"))
-
-    def _version(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self._schema()).parquet(f"{self._state_path()}/batch_id={batch_id}")
-
-    def _previous(self, batch_id: int) -> tuple[int | None, dt.datetime | None]:
-        """Latest committed version before ``batch_id`` and its greatest event time."""
-        if self._last is not None and self._last[0] == batch_id - 1:
-            return self._last
-        older = [i for i in self._committed() if i < batch_id]
-        if not older:
-            return None, None
-        prev = older[-1]
-        mark = self._version(prev).where(F.col("kind") == "mark").agg(F.max("window_start")).first()[0]
-        return prev, mark
-
-    # ------------------------------------------------------------ batches
-    def _windows(self, rows: DataFrame) -> DataFrame:
-        """One row per (row, window it falls in); summed once, together with the open state."""
-        hour = F.date_trunc("hour", F.col(self.time_col))
-        starts = F.array(
-            *[F.timestamp_add("HOUR", F.lit(-k * self.slide), hour) for k in range(self.size // self.slide)]
-        )
-        return rows.withColumn("window_start", F.explode(starts)).select(
-            self.key, "window_start", *[F.col(c).cast("long").alias(c) for c in self.measures]
-        )
+from parcelmart.session import path_exists
+from parcelmart.sources.landing import day_folder
 
-    def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        prev, seen_max = self._previous(batch_id)
-        measured = rows.select(self.key, self.time_col, *[e.alias(n) for n, e in self.measures.items()])
-        kept = measured
-        if seen_max is not None:
-            kept = measured.where(F.col(self.time_col) >= F.lit(seen_max - self.delay))
-        parts = self._windows(kept)
-        marks = measured.select(F.col(self.time_col).alias("_t"))
-        if prev is not None:
-            carried = self._version(prev)
-            open_before = carried.where(
-                (F.col("kind") == "window") & (self._end() > F.lit(seen_max - self.delay))
-            ).select(self.key, "window_start", *self.measures)
-            parts = parts.unionByName(open_before)
-            marks = marks.unionByName(carried.where(F.col("kind") == "mark").select(F.col("window_start").alias("_t")))
-        merged = parts.groupBy(self.key, "window_start").agg(
-            *[F.sum(m).cast("long").alias(m) for m in self.measures]
-        ).select(F.lit("window").alias("kind"), self.key, "window_start", *self.measures)
-        mark = marks.agg(F.max("_t").alias("window_start")).select(
-            F.lit("mark").alias("kind"),
-            F.lit(None).cast("string").alias(self.key),
-            "window_start",
-            *[F.lit(None).cast("long").alias(m) for m in self.measures],
-        )
-        obs = Observation(f"mark_{batch_id}")
-        version = merged.unionByName(mark).observe(
-            obs, F.max(F.when(F.col("kind") == "mark", F.col("window_start"))).alias("mark")
-        )
-        version.write.mode("overwrite").parquet(f"{self._state_path()}/batch_id={batch_id}")
-        got = observed(obs)
-        self._last = (batch_id, got.get("mark")) if got is not None else None
-
-    def _end(self) -> Column:
-        return F.timestamp_add("HOUR", F.lit(self.size), F.col("window_start"))
-
-    def emitted(self, input_ended: bool = True) -> DataFrame:
-        """Every window emitted so far; with ``input_ended`` also those still open at the end."""
-        path = self._state_path()
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], self._schema()).drop("kind")
-        versions = self.spark.read.schema(self._schema() + ", batch_id int").option("basePath", path).parquet(path)
-        marks = versions.where(F.col("kind") == "mark").select(
-            "batch_id", (F.col("window_start") - F.expr(f"INTERVAL {int(self.delay.total_seconds())} SECONDS")).alias("_w")
-        )
-        wins = versions.where(F.col("kind") == "window").join(F.broadcast(marks), "batch_id")
-        closed = self._end() <= F.col("_w")
-        committed = self._committed()
-        if input_ended and committed:
-            closed = closed | (F.col("batch_id") == F.lit(committed[-1]))
-        return wins.where(closed).select(self.key, "window_start", *self.measures)
-
-
-def hub_hour_counts(spark: SparkSession, root: str) -> WindowCounts:
-    """Tumbling one-hour event counts per hub code, 48 hours of allowed delay."""
-    return WindowCounts(spark, root, {"event_count": F.lit(1)}, size_hours=1, slide_hours=1, delay_hours=48)
-
-
-def hub_delay_windows(spark: SparkSession, root: str) -> WindowCounts:
-    """Six-hour windows sliding by one hour: events and delayed events per hub code."""
-    return WindowCounts(
-        spark,
-        root,
-        {"events": F.lit(1), "delayed": F.col("is_delayed").cast("int")},
-        size_hours=6,
-        slide_hours=1,
-        delay_hours=48,
-    )
+PROCESSED_FIELDS = (
+    "hub_code string, event_time timestamp_ntz, is_delayed boolean, source_file string, line_no int, "
+    "year string, month string, day string"
+)
+# Spark drops rows at the watermark too; an event exactly 48 hours old still counts.
+DELAY = "48 hours 1 millisecond"
 
 
-def window_count_rows(counts: WindowCounts) -> DataFrame:
-    """hub_code, window_start, window_end, event_count of every emitted window."""
-    return counts.emitted().select(
-        "hub_code",
-        "window_start",
-        F.timestamp_add("HOUR", F.lit(counts.size), F.col("window_start")).alias("window_end"),
-        "event_count",
-    )
+def processed_stream(spark: SparkSession, processed_root: str) -> DataFrame:
+    """Rows of the processed zone as their landing days appear."""
+    rows = spark.readStream.schema(T.StructType.fromDDL(PROCESSED_FIELDS)).parquet(processed_root)
+    day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    return rows.withColumn("landing_date", day).drop("year", "month", "day")
+
+
+def on_time(rows: DataFrame, delay: str = DELAY) -> DataFrame:
+    """Rows no older than the watermark, each line once, with their time ``at``.
+
+    A window count alone would also take late rows whose window is still open; removing
+    repeated lines by their time tests each row against the watermark.
+    """
+    timed = rows.withColumn("at", F.col("event_time").cast("timestamp")).withWatermark("at", delay)
+    return timed.dropDuplicates(["landing_date", "source_file", "line_no", "at"]).where("hub_code IS NOT NULL")
+
+
+def _start(window: str) -> Column:
+    return F.col(f"{window}.start").cast("timestamp_ntz").alias("window_start")
 
 
-def delay_alerts(counts: WindowCounts, min_events: int = 50, min_share: float = 0.20) -> DataFrame:
-    """Emitted windows with at least ``min_events`` rows and a delayed share of at least ``min_share``."""
-    e = counts.emitted()
-    share = F.col("delayed").cast("double") / F.col("events").cast("double")
-    return e.where((F.col("events") >= min_events) & (share >= min_share)).select(
-        "hub_code", "window_start", "events", "delayed", share.alias("delayed_share")
+def hub_hour_counts(rows: DataFrame) -> DataFrame:
+    """Events per hub code in tumbling windows of one hour."""
+    counts = on_time(rows).groupBy("hub_code", F.window("at", "1 hour")).agg(F.count("*").alias("event_count"))
+    return counts.select("hub_code", _start("window"), F.col("window.end").cast("timestamp_ntz").alias("window_end"), "event_count")
+
+
+def hub_delay_alerts(rows: DataFrame, min_events: int = 50, min_share: float = 0.20) -> DataFrame:
+    """Six-hour windows, one starting each hour, in which a hub's share of delayed events is high."""
+    counts = on_time(rows).groupBy("hub_code", F.window("at", "6 hours", "1 hour")).agg(
+        F.count("*").alias("events"), F.count_if("is_delayed").alias("delayed")
     )
+    share = F.col("delayed").cast("double") / F.col("events")
+    return counts.where((F.col("events") >= min_events) & (share >= min_share)).select(
+        "hub_code", _start("window"), "events", "delayed", share.alias("delayed_share")
+    )
+
+
+def run_day(results: DataFrame, out: str, checkpoint: str) -> None:
+    """Process what has arrived since the last run, append closed windows to ``out``, then stop."""
+    results.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).trigger(
+        availableNow=True
+    ).start(out).awaitTermination()
+
+
+def end_feed(spark: SparkSession, processed_root: str, after: dt.date) -> None:
+    """Let the next run emit the windows still open, when no landing day follows ``after``.
+
+    A row without a hub, a year later, moves the watermark past all of them; it is not counted.
+    """
+    day = after + dt.timedelta(days=366)
+    row = [(None, dt.datetime(day.year, day.month, day.day), None, "end", 1)]
+    schema = "hub_code string, event_time timestamp_ntz, is_delayed boolean, source_file string, line_no int"
+    spark.createDataFrame(row, schema).coalesce(1).write.mode("overwrite").parquet(day_folder(processed_root, day))
 
 
 class LateArrivals:
@@ -215,17 +120,3 @@ class LateArrivals:
             "late_rows",
             F.when(late_by.isNotNull(), F.greatest(late_by, F.lit(0.0))).alias("needed_delay_hours"),
         )
-
-
-class ProcessedWindows:
-    """``foreachBatch`` handler: transform a landed micro-batch, then count its windows."""
-
-    def __init__(self, counts: WindowCounts | LateArrivals, records_carry_origin: bool = False):
-        self.counts = counts
-        self.records_carry_origin = records_carry_origin
-
-    def __call__(self, batch_lines: DataFrame, batch_id: int) -> None:
-        from parcelmart.plans.transform import processed_rows
-        from parcelmart.streaming.source import batch_events
-
-        self.counts(processed_rows(batch_events(batch_lines, self.records_carry_origin)), batch_id)
