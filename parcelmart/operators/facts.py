@@ -24,12 +24,11 @@ def resolve_dim_keys(processed: DataFrame, dim_hub: DataFrame, dim_partner: Data
     """Add ``hub_id`` and ``partner_id`` by exact code and name; a miss raises.
 
     A left join keeps every row, and a missing id becomes an error instead of a
-    silently dropped row.  Dimensions are broadcast after a size check.
+    silently dropped row.  Stored dimensions are plain file scans, so the planner knows
+    their size and broadcasts them while they are small.
     """
-    hubs = maybe_broadcast(dim_hub.filter(F.col("is_current")).select("hub_code", "hub_id"))
-    partners = maybe_broadcast(
-        dim_partner.select(F.col("partner_name").alias("delivery_partner"), "partner_id")
-    )
+    hubs = dim_hub.filter(F.col("is_current")).select("hub_code", "hub_id")
+    partners = dim_partner.select(F.col("partner_name").alias("delivery_partner"), "partner_id")
     joined = processed.join(hubs, "hub_code", "left").join(partners, "delivery_partner", "left")
     return joined.withColumns(
         {

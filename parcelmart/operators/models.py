@@ -98,19 +98,21 @@ def delay_risk_model(star: Star, hub_master: DataFrame, split: dt.datetime) -> D
             "partner_key": F.col("partner_id").cast("string"),
             "hub_type_key": F.coalesce("pickup_hub_type", F.lit("unknown")),
             "region_key": F.coalesce("pickup_region", F.lit("unknown")),
-            "weight": F.coalesce("weight_kg", F.lit(0.0)),
             "heavy": (F.coalesce("weight_kg", F.lit(0.0)) > 30).cast("double"),
             "label": F.col("label").cast("double"),
         }
     )
-    train = ex.where(F.col("picked_up_at") < F.lit(split))
+    train = ex.where(F.col("picked_up_at") < F.lit(split)).persist()  # read by every stage of the fit
     test = ex.where(F.col("picked_up_at") >= F.lit(split))
     cats = ["partner_key", "hub_type_key", "region_key"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["heavy"], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
-    fitted = Pipeline(stages=stages).fit(train)
+    try:
+        fitted = Pipeline(stages=stages).fit(train)
+    finally:
+        train.unpersist()
     # Keep the trained model as an artifact in the shared folder and score with
     # the stored copy, which carries no training summary.
     model_dir = new_work_dir(star.fact.sparkSession, "delay-risk-model")

@@ -45,8 +45,8 @@ def median_continuous(
     """Exact median per group for continuous values.
 
     ``percentile_approx`` has rank error at most n/accuracy, so the values at
-    fractions 0.5 -+ 3/accuracy bracket both middle ranks.  Rows below the
-    bracket are only counted; rows inside it are ranked by a window.
+    fractions 0.5 -+ 3/accuracy bracket both middle ranks, which is checked.  Rows
+    below the bracket are only counted; rows inside it are ranked by a window.
     """
     g = list(group)
     data = df.where(F.col(value).isNotNull()).select(*g, value)
@@ -54,17 +54,18 @@ def median_continuous(
     bounds = data.groupBy(*g).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
-        F.min(value).alias("_min"),
-        F.max(value).alias("_max"),
-    )
-    bounds = bounds.select(
-        *g,
-        "_n",
-        F.when(F.col("_n") <= 2 * accuracy, F.col("_min")).otherwise(F.col("_b")[0]).alias("_lo"),
-        F.when(F.col("_n") <= 2 * accuracy, F.col("_max")).otherwise(F.col("_b")[1]).alias("_hi"),
-    )
+    ).select(*g, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
     tagged = data.join(bounds, g)
-    below = tagged.groupBy(*g).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
+    below = tagged.groupBy(*g).agg(
+        F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
+        F.count_if(F.col(value) <= F.col("_hi")).alias("_upto"),
+        F.count(F.lit(1)).alias("_all"),
+    )
+    first, second = _middle_ranks(F.col("_all"))
+    bracketed = (F.col("_below") < first) & (F.col("_upto") >= second)
+    below = below.select(*g, F.when(bracketed, F.col("_below")).otherwise(
+        F.raise_error(F.lit("the sketch does not bracket the median")).cast("long")
+    ).alias("_below"))
     band = tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
     w = Window.partitionBy(*g).orderBy(value)
     band = band.join(below, g).withColumn("_rank", F.col("_below") + F.row_number().over(w))

@@ -20,7 +20,7 @@ from parcelmart.operators.dimensions import hub_regions, master_by_code
 from parcelmart.operators.stats import median_continuous, median_discrete
 from parcelmart.plans.star import Star
 from parcelmart.schemas import FACT_COLUMNS, LIFECYCLE_STATUSES
-from parcelmart.session import maybe_broadcast
+from parcelmart.session import maybe_broadcast, new_work_dir
 
 
 def _hubs(star: Star, *cols: str) -> DataFrame:
@@ -226,26 +226,31 @@ def shipment_current_status(star: Star) -> DataFrame:
     )
 
 
-def _delivery_partner(star: Star) -> DataFrame:
-    """Partner of each shipment's earliest DELIVERED fact (ties by partner id)."""
-    first = (
-        star.fact.where(F.col("status") == "DELIVERED")
-        .groupBy("shipment_id")
-        .agg(F.min(F.struct("event_time", "partner_id")).alias("_d"))
-        .select("shipment_id", F.col("_d.partner_id").alias("partner_id"))
-    )
-    return first.join(_partners(star), "partner_id").select("shipment_id", "partner_name")
-
-
 def _transits(star: Star) -> DataFrame:
-    life = shipment_lifecycle(star).where(F.col("transit_hours") >= 0)
-    return life.join(_delivery_partner(star), "shipment_id")
+    """Hours from pickup to delivery per shipment, with the partner of its first delivery (ties by partner id)."""
+    at = lambda status, value: F.min(F.when(F.col("status") == status, value))
+    per = star.fact.groupBy("shipment_id").agg(
+        at("PICKED_UP", F.col("event_time")).alias("_picked_up_at"),
+        at("DELIVERED", F.struct("event_time", "partner_id")).alias("_delivered"),
+    )
+    times = per.select(
+        "shipment_id",
+        "_delivered.partner_id",
+        F.col("_delivered.event_time").alias("delivered_at"),
+        hours_between("_delivered.event_time", "_picked_up_at").alias("transit_hours"),
+    )
+    return times.where(F.col("transit_hours") >= 0).join(_partners(star), "partner_id")
 
 
 def transit_time_by_partner(star: Star) -> DataFrame:
     """Exact transit statistics per delivering partner and month of delivery."""
-    t = _transits(star).withColumn("delivery_month", month_start("delivered_at"))
     g = ["partner_name", "delivery_month"]
+    t = _transits(star).select("partner_name", month_start("delivered_at").alias("delivery_month"), "transit_hours")
+    # The median takes several passes, so the fact is reduced to transits only once.
+    spark = star.fact.sparkSession
+    path = new_work_dir(spark, "transits")
+    t.write.parquet(path)
+    t = spark.read.schema(t.schema).parquet(path)
     stats = t.groupBy(*g).agg(
         F.count(F.lit(1)).alias("shipments"),
         F.avg("transit_hours").alias("avg_hours"),
@@ -291,14 +296,19 @@ def stuck_shipments(star: Star, hours: float = 72.0) -> DataFrame:
 def partner_scorecard(star: Star) -> DataFrame:
     """Monthly events, shipments, deliveries, delay rate and mean weight per partner."""
     f = star.fact.join(_partners(star), "partner_id").withColumn("month", month_start("date_key"))
-    agg = f.groupBy("partner_name", "month").agg(
+    # Counting per shipment first spares a copy of every row for each distinct count.
+    shipments = f.groupBy("partner_name", "month", "shipment_id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_distinct("shipment_id").alias("shipments"),
-        F.count_distinct(F.when(F.col("status") == "DELIVERED", F.col("shipment_id"))).alias("delivered"),
+        F.max(F.col("status") == "DELIVERED").alias("_done"),
         F.count_if("is_delayed").alias("_delayed"),
         F.sum(hundredths_of("weight_kg")).alias("_w100"),
         F.count("weight_kg").alias("_wn"),
     )
+    agg = shipments.groupBy("partner_name", "month").agg(
+        F.count("shipment_id").alias("shipments"),
+        F.count_if("_done").alias("delivered"),
+        *[F.sum(c).alias(c) for c in ("events", "_delayed", "_w100", "_wn")],
+    )
     return agg.select(
         "partner_name",
         "month",

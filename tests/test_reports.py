@@ -1,10 +1,13 @@
 import datetime as dt
+import random
+import statistics
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from parcelmart.functions.calendar import calendar_columns
 from parcelmart.functions.numbers import pct
+from parcelmart.operators.stats import median_continuous
 from parcelmart.plans import reports
 from parcelmart.plans.star import Star
 from parcelmart.schemas import FACT_SCHEMA
@@ -69,3 +72,27 @@ def test_calendar_uses_iso_week_and_calendar_year(spark):
     df = spark.createDataFrame([(d,) for d in days], "date_key date").withColumns(calendar_columns())
     got = [(r.week_of_year, r.month, r.year, r.is_weekend) for r in df.orderBy("date_key").collect()]
     assert got == [(53, 1, 2021, True), (1, 1, 2024, False), (1, 1, 2024, True), (9, 2, 2024, False), (1, 12, 2024, False)]
+
+
+def test_medians_are_exact_however_coarse_the_sketch(spark):
+    draw = random.Random(5)
+    groups = {n: [draw.choice([draw.random() * 100, 50.0]) for _ in range(n)] for n in (1, 2, 3, 10, 999, 6000)}
+    rows = spark.createDataFrame([(n, v) for n, values in groups.items() for v in values] + [(1, None)], "g int, v double")
+    want = {n: statistics.median(values) for n, values in groups.items()}
+    for accuracy in (100, 100_000):
+        assert {r.g: r.median for r in median_continuous(rows, ["g"], "v", accuracy=accuracy).collect()} == want
+
+
+def test_partner_reports_by_hand(spark):
+    def fact(i, shipment, at, status, weight):
+        return (i, shipment, 1, 1, at.date(), at, status, weight and Decimal(weight), "1", status == "DELAYED")
+    t = lambda day, hour: dt.datetime(2024, 1, day, hour)
+    rows = [
+        fact(1, "a", t(1, 0), "PICKED_UP", "1.00"), fact(2, "a", t(1, 12), "DELAYED", None), fact(3, "a", t(2, 0), "DELIVERED", "2.00"),
+        fact(4, "a", t(3, 0), "DELIVERED", "2.00"), fact(5, "b", t(1, 0), "PICKED_UP", "4.00"), fact(6, "b", t(1, 6), "DELIVERED", "4.00"),
+        fact(7, "c", t(1, 0), "DELIVERED", "1.01"), fact(8, "d", t(4, 0), "PICKED_UP", None),
+    ]
+    star = star_of(spark, fact_rows(spark, rows))
+    month = dt.date(2024, 1, 1)
+    assert [tuple(r) for r in reports.partner_scorecard(star).collect()] == [("P", month, 8, 4, 3, Decimal("12.50"), Decimal("2.34"))]
+    assert [tuple(r) for r in reports.transit_time_by_partner(star).collect()] == [("P", month, 2, 15.0, 15.0, 24.0)]
