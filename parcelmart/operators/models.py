@@ -102,20 +102,22 @@ def delay_risk_model(star: Star, hub_master: DataFrame, split: dt.datetime) -> D
             "label": F.col("label").cast("double"),
         }
     )
-    train = ex.where(F.col("picked_up_at") < F.lit(split)).persist()  # read by every stage of the fit
+    # Every stage of the fit reads the examples, so they are written once.
+    spark = star.fact.sparkSession
+    path = new_work_dir(spark, "delay-risk-examples")
+    ex.write.parquet(path)
+    ex = spark.read.schema(ex.schema).parquet(path)
+    train = ex.where(F.col("picked_up_at") < F.lit(split))
     test = ex.where(F.col("picked_up_at") >= F.lit(split))
     cats = ["partner_key", "hub_type_key", "region_key"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["heavy"], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
-    try:
-        fitted = Pipeline(stages=stages).fit(train)
-    finally:
-        train.unpersist()
+    fitted = Pipeline(stages=stages).fit(train)
     # Keep the trained model as an artifact in the shared folder and score with
     # the stored copy, which carries no training summary.
-    model_dir = new_work_dir(star.fact.sparkSession, "delay-risk-model")
+    model_dir = new_work_dir(spark, "delay-risk-model")
     fitted.write().save(model_dir)
     scored = PipelineModel.load(model_dir).transform(test)
     return scored.select(
