@@ -34,12 +34,36 @@ def fill_targets(sources: DataFrame, share: float = 1.0, max_epochs: float = 3.0
     )
 
 
+def choose_buckets(buckets: Column, wanted: Column) -> Column:
+    """Which of a source's ``buckets`` (``size``, ``chance`` from 0 to 1) to take for about the ``wanted`` size in all.
+
+    A bucket is as likely to be taken as the missing size is large beside all buckets
+    still to come. Where taking it would exceed the wanted size, or leaving it out
+    would leave too little, the smaller miss decides. With the largest buckets first,
+    the small ones make up for what the large ones miss.
+    """
+
+    def decide(state: Column, bucket: Column) -> Column:
+        size, missing, left = bucket["size"], state["missing"], state["left"]
+        over, short = size - missing, missing - (left - size)
+        take = F.when(F.greatest(over, short) > 0, over < short).otherwise(bucket["chance"] * left < missing)
+        return F.struct(
+            F.when(take, missing - size).otherwise(missing).alias("missing"),
+            (left - size).alias("left"),
+            F.array_append(state["taken"], take).alias("taken"),
+        )
+
+    everything = F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + bucket["size"])
+    start = F.struct(wanted.cast("double").alias("missing"), everything.alias("left"), F.array().cast("array<boolean>").alias("taken"))
+    return F.aggregate(buckets, start, decide, lambda state: state["taken"])
+
+
 def mix_sources(docs: DataFrame, weight: Column, share: float = 1.0, max_epochs: float = 3.0, seed: int = 42) -> DataFrame:
     """Add ``source_size``, ``target`` and ``repeats`` to documents (``doc_id``, ``source``, ``size``).
 
     A source is taken whole as often as its target allows. The rest comes from a
-    seeded sample: documents fall into buckets by hash, buckets are taken in order
-    while they fit the target, and one more that best fills the gap. ``weight`` is a
+    seeded sample: documents fall into buckets by hash, and ``choose_buckets`` takes
+    some of them, also where a few documents hold most of a source. ``weight`` is a
     column over the table of sources, which has ``source``, ``source_size`` and
     ``place``, the source's position from 0 by code point, null last.
 
@@ -56,28 +80,25 @@ def mix_sources(docs: DataFrame, weight: Column, share: float = 1.0, max_epochs:
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = sources.select(F.col("source").alias("_source"), "source_size", "target", whole.alias("_whole"))
 
-    in_source = Window.partitionBy("source")
-    wanted = F.col("target") - F.col("_whole") * F.col("source_size")
-    fits = F.col("running") <= wanted
-    gap = wanted - F.col("filled")
-    distance = F.when(~fits, F.abs(F.col("size") - gap))
-    cuts = (
-        buckets.join(sources, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("running", F.sum("size").over(in_source.orderBy("_bucket")))
-        .withColumn("filled", F.coalesce(F.max(F.when(fits, F.col("running"))).over(in_source), F.lit(0)))
-        .groupBy("_source", "source_size", "target", "_whole")
-        .agg(
-            F.max(F.when(fits, F.col("_bucket"))).alias("_cut"),
-            F.min_by("_bucket", F.when(distance < gap, F.struct(distance, "_bucket"))).alias("_filler"),
+    chance = F.pmod(F.xxhash64(F.lit(seed), "source", "_bucket"), F.lit(1 << 20)) / (1 << 20)
+    each = F.struct(F.col("size").cast("double").alias("size"), chance.alias("chance"), "_bucket")
+    largest_first = buckets.groupBy("source").agg(F.sort_array(F.collect_list(each), asc=False).alias("_buckets"))
+    taken = choose_buckets(F.col("_buckets"), F.col("target") - F.col("_whole") * F.col("source_size"))
+    extra = (F.col("_each._taken") & (F.col("source_size") > 0) & (F.col("_whole") < max_epochs)).cast("int")
+    repeats = (
+        largest_first.join(sources, F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("_taken", taken)
+        .withColumn("_each", F.explode(F.arrays_zip("_buckets", "_taken")))
+        .select(
+            "_source",
+            F.col("_each._buckets._bucket").alias("_taken_bucket"),
+            "source_size",
+            "target",
+            (F.col("_whole") + extra).cast("int").alias("repeats"),
         )
     )
-    sampled = F.coalesce(F.col("_bucket") <= F.col("_cut"), F.lit(False)) | F.coalesce(F.col("_bucket") == F.col("_filler"), F.lit(False))
-    extra = (sampled & (F.col("source_size") > 0) & (F.col("_whole") < max_epochs)).cast("int")
-    return (
-        docs.join(stored(cuts, "cuts"), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("repeats", (F.col("_whole") + extra).cast("int"))
-        .drop("_bucket", "_source", "_whole", "_cut", "_filler")
-    )
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_taken_bucket"))
+    return docs.join(stored(repeats, "repeats"), same).drop("_bucket", "_source", "_taken_bucket")
 
 
 def word_count(text: str) -> Column:

@@ -37,6 +37,18 @@ def test_taken_words_come_near_the_targets(spark):
     assert sorted(mixed.select("doc_id", "repeats").collect()) == sorted(again.select("doc_id", "repeats").collect())
 
 
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.7, 0.9])
+def test_long_documents_leave_room_for_the_others(spark, share):
+    ordinary = [(i, f"s{i % 8}", 20 + i * 7 % 90, "p") for i in range(4000)]
+    long_ones = [(5000 + i, f"s{i}", sum(r[2] for r in ordinary if r[1] == f"s{i}"), "p") for i in range(8)]
+    same_share = F.col("source_size")
+    mixed = mix_sources(spark.createDataFrame(ordinary + long_ones, DOCS), same_share, share=share)
+    sums = mixed.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("repeats")).alias("taken")).collect()
+    assert len(sums) == 8
+    for row in sums:
+        assert row.taken == pytest.approx(row.target, rel=0.02)
+
+
 def test_odd_documents(spark):
     rows = [(1, "a", 0, None), (None, None, 5, None), (2, "b", 5, None), (2, "b", 5, None)]
     found = mix_sources(spark.createDataFrame(rows, DOCS), cycling_weight()).collect()
