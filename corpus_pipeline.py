@@ -16,8 +16,9 @@ MIN_QUALITY = 0.7
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below 0.7."""
-    return docs.filter(learn_from_folder(spark, docs, sf_dir).score("text") >= MIN_QUALITY)
+    """Drop documents that the quality classifier scores below 0.7; all stay if there is nothing to learn from."""
+    model = learn_from_folder(spark, docs, sf_dir)
+    return docs.filter(model.score("text") >= MIN_QUALITY) if model.tells_apart else docs
 
 
 def keep_passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether texts can get different scores."""
+        return bool(self.weights.any())
+
     def probability(self, features: np.ndarray) -> np.ndarray:
         return _sigmoid((features - self.mean) / self.scale @ self.weights + self.bias)
 
@@ -78,16 +83,16 @@ def fit_positive_unlabelled(
 def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityModel:
     """A model learnt from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality``).
 
-    It is fitted to at most ``max_rows`` texts labelled 1 and as many without a
-    label, chosen by a hash of their ids. The class prior is the share of 1 among
-    all labels. Rows without an id or quality are ignored. Without texts of both
-    kinds, every score is the class prior.
+    It is fitted to at most ``max_rows`` texts labelled 1 and as many of all texts,
+    whatever their labels, chosen by a hash of their ids. The class prior is the
+    share of 1 among all labels. Rows without an id or quality are ignored. Without
+    texts labelled 1, every score is the class prior.
     """
     labels = labels.filter("doc_id is not null and quality is not null")
     good, all_labels = labels.agg(F.count_if(F.col("quality") == 1), F.count("*")).first()
     prior = (good + 1) / (all_labels + 2)
     positive = labels.filter("quality = 1").select("doc_id")
-    unlabelled = docs.filter("doc_id is not null").select("doc_id").join(labels, "doc_id", "left_anti")
+    unlabelled = docs.filter("doc_id is not null").select("doc_id")
     features = F.arrow_udf(
         lambda texts: pa.array([text_features(t or b"") for t in texts.to_pylist()], pa.list_(pa.float64())), "array<double>"
     )

@@ -25,6 +25,11 @@ def test_stages_keep_the_columns_of_documents(spark, docs, small_dir):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).select("doc_id").distinct().count() == 39
 
 
+def test_all_documents_stay_without_labels(spark, docs, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_rules_drop_short_and_repetitive_texts(spark, docs, small_dir):
     kept = {r.doc_id for r in corpus_pipeline.keep_passing_rules(spark, docs, small_dir).collect()}
     assert kept == {*range(30), *range(100, 105), None}

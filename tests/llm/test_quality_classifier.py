@@ -27,6 +27,14 @@ def test_held_out_texts_are_told_apart(spark):
     assert again.weights.tolist() == model.weights.tolist()
 
 
+def test_labels_for_all_texts_are_learnt_from(spark):
+    rows = list(texts(400, 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = learn_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    scored = docs.select("quality", model.score("text").alias("score")).collect()
+    assert sum((r.score >= 0.5) == bool(r.quality) for r in scored) >= 380
+
+
 def test_without_examples_every_score_is_the_prior(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None), (3, ""), (None, "x")], "doc_id long, text string")
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, quality int")
