@@ -30,10 +30,10 @@ def keep_passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Documents without an id come last and are told apart by their text.
+    Documents without an id come last. Those that share an id, or have none, are
+    told apart and ordered by a hash of the whole row.
     """
-    from_text = F.xxhash64("text").bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
-    key = F.coalesce("doc_id", from_text)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(*docs.columns).alias("row"))
     groups = near_duplicates(docs.select(key.alias("doc_id"), "text"))
     kept = groups.select(F.col("component_id").alias("key")).distinct()
     rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))

@@ -42,6 +42,13 @@ def test_one_document_of_each_group_stays(spark, docs, small_dir):
     assert not {r.doc_id for r in kept.collect()} & set(range(100, 105))
 
 
+def test_different_texts_with_one_id_all_stay(spark, docs):
+    texts = [r.text for r in docs.filter("doc_id < 6 and kept = 7 and n_chars > 1").orderBy("doc_id").collect()]
+    rows = [(7, t, "en", "s0", len(t), 7, "k") for t in texts] + [(3, texts[0], "en", "s0", 1, 7, "k")]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(3, texts[0]), *((7, t) for t in texts[1:])])
+
+
 def test_run_packs_what_the_stages_keep(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     assert {"doc_id", "piece", "ids", "sequence_id", "offset"} <= set(packed.columns)
