@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelmart.functions.calendar import calendar_columns
 from parcelmart.functions.numbers import pct
 from parcelmart.operators.stats import median_continuous
-from parcelmart.plans import reports
+from parcelmart.plans import reports, sql_reports
 from parcelmart.plans.star import Star
 from parcelmart.schemas import FACT_SCHEMA
 
@@ -59,6 +59,15 @@ def test_weight_rank_puts_nulls_first_and_leaves_gaps(spark):
     assert [got[f"s{i}"] for i in range(6)] == [1, 2, 2, 4, 5, 6]
 
 
+def test_weight_rank_in_sql_ranks_counts_instead_of_facts(spark):
+    weights = [None, Decimal("5.50"), Decimal("5.50"), Decimal("2.00"), None]
+    rows = [(i, f"s{i}", 1 if i < 4 else None, 1, dt.date(2024, 1, 5), dt.datetime(2024, 1, 5, i), "AT_HUB", w, "1", False) for i, w in enumerate(weights)]
+    ranked = sql_reports.run_sql(spark, star_of(spark, fact_rows(spark, rows)), "hub_weight_rank")
+    assert {r.shipment_id: r.weight_rank for r in ranked.collect()} == {"s0": 1, "s1": 2, "s2": 2, "s3": 4, "s4": 1}
+    below_window = ranked._jdf.queryExecution().optimizedPlan().toString().split("Window [")[1]
+    assert "Aggregate [hub_id" in below_window
+
+
 def test_partner_top_n_orders_null_weight_first(spark):
     weights = [Decimal("3.00"), None, Decimal("9.00"), Decimal("1.00")]
     rows = [(i, f"s{i}", 1, 1, dt.date(2024, 1, 5), dt.datetime(2024, 1, 5, i), "AT_HUB", w, "1", False) for i, w in enumerate(weights)]
