@@ -38,6 +38,25 @@ def _too_long(table: str, col: str) -> tuple[str, str, Column]:
     return col, "max_length", F.coalesce(F.length(col) > _LENGTH[(table, col)], F.lit(False))
 
 
+def _fact_rules(processed: DataFrame) -> list[tuple[str, str, Column]]:
+    event_time = F.col("event_time")
+    parsed = event_time if dict(processed.dtypes).get("event_time") != "string" else try_parse_event_time(event_time)
+    return [
+        ("shipment_id", "not_null", F.col("shipment_id").isNull()),
+        ("event_time", "not_null", parsed.isNull()),
+        ("status", "not_null", F.col("status").isNull()),
+        _too_long("fact_shipment_events", "status"),
+        _too_long("fact_shipment_events", "destination_pincode"),
+        ("shipment_id", "uuid", F.coalesce(~is_uuid_text("shipment_id"), F.lit(False))),
+        ("weight_kg", "decimal", F.col("weight_kg").isNotNull() & F.col("weight_kg").try_cast("decimal(6,2)").isNull()),
+    ]
+
+
+def breaks_fact_rule(processed: DataFrame) -> Column:
+    """Whether a processed row breaks any rule of the fact table's columns."""
+    return reduce(Column.__or__, (broken for _, _, broken in _fact_rules(processed)))
+
+
 def column_violations(processed: DataFrame, dim_hub: DataFrame, dim_partner: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Counts of rule-breaking values in the rows about to be written.
 
@@ -70,21 +89,7 @@ def column_violations(processed: DataFrame, dim_hub: DataFrame, dim_partner: Dat
         "dim_date",
         [(c, "not_null", F.col(c).isNull()) for c in ("date_key", "week_of_year", "month", "year", "is_weekend")],
     )
-    event_time = F.col("event_time")
-    parsed = event_time if dict(processed.dtypes).get("event_time") != "string" else try_parse_event_time(event_time)
-    fact = _counts(
-        processed,
-        "fact_shipment_events",
-        [
-            ("shipment_id", "not_null", F.col("shipment_id").isNull()),
-            ("event_time", "not_null", parsed.isNull()),
-            ("status", "not_null", F.col("status").isNull()),
-            _too_long("fact_shipment_events", "status"),
-            _too_long("fact_shipment_events", "destination_pincode"),
-            ("shipment_id", "uuid", F.coalesce(~is_uuid_text("shipment_id"), F.lit(False))),
-            ("weight_kg", "decimal", F.col("weight_kg").isNotNull() & F.col("weight_kg").try_cast("decimal(6,2)").isNull()),
-        ],
-    )
+    fact = _counts(processed, "fact_shipment_events", _fact_rules(processed))
     return hub.unionByName(partner).unionByName(date).unionByName(fact)
 
 

@@ -44,41 +44,67 @@ def hub_days(processed: DataFrame) -> DataFrame:
     )
 
 
-def hub_city_conflicts(processed: DataFrame, days: DataFrame | None = None) -> DataFrame:
+def incoming_members(processed: DataFrame, broken) -> DataFrame:
+    """One row per hub code, partner name and event date of the rows (``kind``, ``name``), in one pass over them.
+
+    ``low_city`` and ``high_city`` are a hub's first and last city in text order, a missing one counting as
+    empty, and ``last_day`` its latest landing day; ``rows`` counts a member's rows and ``broken`` those for
+    which that condition holds.
+    """
+    keys = ["hub_code", "delivery_partner", "event_date"]
+    city = F.coalesce("hub_city", F.lit(""))
+    grouped = processed.groupingSets([[k] for k in keys], *keys).agg(
+        F.grouping_id().alias("_set"), F.min(city).alias("low_city"), F.max(city).alias("high_city"),
+        F.max("landing_date").alias("last_day"), F.count("*").alias("rows"), F.count_if(broken).alias("broken"),
+    )
+    # A bit of the grouping id is set for each key that is not grouped by.
+    kind = F.when(F.col("_set") == 3, "hub").when(F.col("_set") == 5, "partner").otherwise("date")
+    return grouped.select(
+        kind.alias("kind"), F.coalesce("hub_code", "delivery_partner", F.col("event_date").cast("string")).alias("name"),
+        "low_city", "high_city", "last_day", "rows", "broken",
+    )
+
+
+def hub_city_conflicts(processed: DataFrame) -> DataFrame:
     """(landing_date, hub_code) pairs whose rows carry two or more cities."""
-    return (hub_days(processed) if days is None else days).filter(F.size("cities") > 1)
+    return hub_days(processed).filter(F.size("cities") > 1)
 
 
-def hub_members(processed: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """Per hub code: first landing day, and city of the latest landing day."""
-    days = hub_days(processed) if days is None else days
-    per_day = days.select("hub_code", "landing_date", F.try_element_at("cities", F.lit(-1)).alias("hub_city"))
+def hub_members(processed: DataFrame) -> DataFrame:
+    """Per hub code: first and latest landing day, and the latest one's city."""
+    per_day = hub_days(processed).select("hub_code", "landing_date", F.try_element_at("cities", F.lit(-1)).alias("hub_city"))
     return per_day.groupBy("hub_code").agg(
         F.min("landing_date").alias("first_day"),
+        F.max("landing_date").alias("last_day"),
         F.max_by("hub_city", "landing_date").alias("hub_city"),
     )
 
 
-def upsert_hubs(stored: DataFrame, processed: DataFrame, load_date=None, days: DataFrame | None = None) -> DataFrame:
+def upsert_hubs(stored: DataFrame, processed: DataFrame, load_date=None) -> DataFrame:
     """Type 1 upsert: known codes take the latest city; new codes get new ids.
 
+    ``stored`` holds dim_hub's columns and ``last_landing``, the latest landing day that had each
+    hub (null if none did yet), and so does the result.  An older day never brings back an older city.
+
     ``load_date`` (a date, or None for each code's first landing day) becomes
     ``valid_from`` of new hubs; stored columns other than the city never change.
     """
-    incoming = hub_members(processed, days)
+    incoming = hub_members(processed)
+    newest = F.col("i.last_day") >= F.coalesce("s.last_landing", "i.last_day")
     known = (
         stored.alias("s")
         .join(incoming.alias("i"), "hub_code", "left")
         .select(
             "s.hub_id",
             "hub_code",
-            # a code present in the input takes its latest day's city, even a missing one,
+            # a code whose latest day is in the input takes that day's city, even a missing one,
             # which the column rules then reject
-            F.when(F.col("i.first_day").isNotNull(), F.col("i.hub_city")).otherwise(F.col("s.hub_city")).alias("hub_city"),
+            F.when(newest, F.col("i.hub_city")).otherwise(F.col("s.hub_city")).alias("hub_city"),
             "s.region",
             "s.valid_from",
             "s.valid_to",
             "s.is_current",
+            F.greatest("s.last_landing", "i.last_day").alias("last_landing"),
         )
     )
     fresh = incoming.join(stored.select("hub_code"), "hub_code", "left_anti")
@@ -91,8 +117,9 @@ def upsert_hubs(stored: DataFrame, processed: DataFrame, load_date=None, days: D
         valid_from.alias("valid_from"),
         F.lit(None).cast("date").alias("valid_to"),
         F.lit(True).alias("is_current"),
+        F.col("last_day").alias("last_landing"),
     )
-    return known.unionByName(fresh).select(*DIM_HUB_COLUMNS)
+    return known.unionByName(fresh).select(*DIM_HUB_COLUMNS, "last_landing")
 
 
 def new_partners(stored: DataFrame, processed: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ of each key, and anti-joined with the stored fact, so replays insert nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,9 +48,14 @@ def resolve_dim_keys(processed: DataFrame, dim_hub: DataFrame, dim_partner: Data
     )
 
 
-def project_facts(resolved: DataFrame) -> DataFrame:
-    """Processed rows (with ids) in fact types, plus their arrival columns."""
-    keep = [c for c in ARRIVAL_ORDER if c in resolved.columns]
+def with_typed_key(processed: DataFrame) -> DataFrame:
+    """Processed rows with the fact's natural key: canonical shipment id, event instant and exact status."""
+    return processed.withColumn("shipment_id", canonical_uuid("shipment_id"))
+
+
+def project_facts(resolved: DataFrame, *extra: str) -> DataFrame:
+    """Processed rows (with ids) in fact types, plus their arrival columns and ``extra`` ones."""
+    keep = [*(c for c in ARRIVAL_ORDER if c in resolved.columns), *extra]
     return resolved.select(
         canonical_uuid("shipment_id").alias("shipment_id"),
         F.col("hub_id").cast("int").alias("hub_id"),
@@ -68,39 +75,32 @@ def first_arrivals(projected: DataFrame) -> DataFrame:
     return keep_first(projected, FACT_KEY, ARRIVAL_ORDER)
 
 
-def unseen(candidates: DataFrame, stored_fact: DataFrame, touched_dates: DataFrame | None = None) -> DataFrame:
-    """Candidates whose key is not stored.
+def unseen(candidates: DataFrame, stored_fact: DataFrame) -> DataFrame:
+    """Candidates whose key is not among the stored facts.
 
-    Only the stored partitions of ``touched_dates`` (the incoming event dates,
-    one row per date) are read.  The anti-join uses the key the candidates are
-    already partitioned by, so only the stored side is shuffled.
+    The anti-join uses the key the candidates are already partitioned by, so only
+    the stored side is shuffled.
     """
-    if touched_dates is None:
-        touched_dates = candidates.select("date_key").distinct()
-    # Distinct dates are bounded by the calendar (36,525 per century), so the
-    # list is always small enough to broadcast; it also prunes date partitions.
-    stored_keys = stored_fact.select("date_key", *FACT_KEY).join(
-        F.broadcast(touched_dates), "date_key", "left_semi"
-    )
-    return candidates.join(stored_keys.select(*FACT_KEY), list(FACT_KEY), "left_anti")
+    return candidates.join(stored_fact.select(*FACT_KEY), list(FACT_KEY), "left_anti")
 
 
-def with_event_ids(new_facts: DataFrame, above: int) -> tuple[DataFrame, int]:
-    """New facts numbered from ``above + 1`` without gaps, and how many there are.
+def with_event_ids(new_rows: DataFrame, above: int) -> tuple[DataFrame, int, tuple[dt.date, ...]]:
+    """New rows numbered from ``above + 1`` without gaps, how many there are, and their event dates.
 
-    ``new_facts`` is read from Parquet files.  A row's id follows from its file's
+    ``new_rows`` is read from Parquet files.  A row's id follows from its file's
     place among the files and its own place in the file, so every reading gives
     the same ids and no task holds more than its own rows.
     """
-    placed = new_facts.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = placed.groupBy("_file").count().orderBy("_file").collect()  # one row per written file
+    placed = new_rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # One row per written file; dates are bounded by the calendar.
+    files = placed.groupBy("_file").agg(F.count("*").alias("rows"), F.collect_set("event_date").alias("dates")).orderBy("_file").collect()
     begins, total = [], 0
     for file in files:
         begins.append((file["_file"], above + 1 + total))
-        total += file["count"]
-    begin = new_facts.sparkSession.createDataFrame(begins, "_file string, _begin long")
+        total += file["rows"]
+    begin = new_rows.sparkSession.createDataFrame(begins, "_file string, _begin long")
     numbered = placed.join(F.broadcast(begin), "_file").withColumn("event_id", F.col("_begin") + F.col("_row"))
-    return numbered.drop("_file", "_row", "_begin"), total
+    return numbered.drop("_file", "_row", "_begin"), total, tuple(sorted({d for file in files for d in file["dates"]}))
 
 
 def in_even_files(sorted_facts: DataFrame, rows_per_file: int) -> DataFrame:

@@ -22,7 +22,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,8 +61,11 @@ class Star:
 
 @dataclass(frozen=True)
 class LoadResult:
+    """Rows offered, facts added, and the event dates that gained any."""
+
     offered: int
     inserted: int
+    dates: tuple[dt.date, ...] = ()
 
     @property
     def skipped(self) -> int:
@@ -76,7 +78,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database: str | None = None
 
     # ----------------------------------------------------------------- paths
     def _path(self, table: str) -> str:
@@ -123,6 +124,10 @@ class Warehouse:
     def dim_hub(self) -> DataFrame:
         return self._newest("dim_hub", S.DIM_HUB_SCHEMA)
 
+    def hub_records(self) -> DataFrame:
+        """dim_hub as stored, with the latest landing day that had each hub (``last_landing``)."""
+        return self._newest("dim_hub", T.StructType([*S.DIM_HUB_SCHEMA, T.StructField("last_landing", T.DateType())]))
+
     def dim_partner(self) -> DataFrame:
         return self._newest("dim_partner", S.DIM_PARTNER_SCHEMA)
 
@@ -154,11 +159,12 @@ class Warehouse:
     def publish(self, database: str) -> None:
         """Name the star's tables in ``database`` of the catalog, where other sessions find them.
 
-        Tables that exist stay and are pointed at the present data; each later load through
-        this object does the same.  Sessions that had a table open see new rows after
-        ``REFRESH TABLE``.
+        Tables that exist stay and are pointed at the present data.  The database's name is kept in the
+        warehouse's folder, so that every later load, merge or correction does the same, whichever
+        program runs it.  Sessions that had a table open see new rows after ``REFRESH TABLE``.
         """
-        self.database = database
+        fs, marker = hadoop_fs(self.spark, f"{self._path('_published')}/{database}")
+        fs.mkdirs(marker)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self._path('_catalog')}'")
         places = {
             "dim_hub": (S.DIM_HUB_SCHEMA, self._versions("dim_hub")[-1]),
@@ -177,6 +183,15 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
             self.spark.catalog.refreshTable(name)
 
+    def republish(self) -> None:
+        """Point published names, if there are any, at the present data."""
+        if database := self._published():
+            self.publish(database)
+
+    def _published(self) -> str | None:
+        """The database under which the tables are published, if any."""
+        return next(iter(list_dir(self.spark, self._path("_published"))), None)
+
     # ------------------------------------------------------------ writing
     def write_version(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole of a dimension from now on."""
@@ -201,6 +216,7 @@ class Warehouse:
         self._exchange(new, rows_per_file)
         fs, folder = hadoop_fs(self.spark, new)
         fs.delete(folder, True)
+        self.republish()
 
     def finish_replacement(self) -> None:
         """Finish a replacement of facts that broke off after its new rows were complete."""
@@ -233,86 +249,108 @@ class Warehouse:
     def id_high_water(self) -> int:
         """Largest fact id ever reserved (or stored, for tables loaded elsewhere)."""
         log = self.load_log()
-        reserved = log.agg(F.max("reserved_upto")).first()[0]
+        reserved = log.coalesce(1).agg(F.max("reserved_upto")).first()[0]
         if reserved is not None:
             return int(reserved)
         stored = self.fact().agg(F.max("event_id")).first()[0]
         return int(stored or 0)
 
     # ------------------------------------------------------------ loading
-    def _hub_changes(self, processed: DataFrame, days: DataFrame | None = None) -> bool:
-        """Whether the incoming rows add a hub code or change a stored city."""
-        incoming = dimensions.hub_members(processed, days).select("hub_code", F.col("hub_city").alias("_new"))
-        stored = self.dim_hub().select("hub_code", "hub_city")
-        changed = incoming.join(stored, "hub_code", "left").where(~F.col("_new").eqNullSafe(F.col("hub_city")))
-        return not changed.isEmpty()
-
-    def plan_dimensions(self, processed: DataFrame, load_date=None, days: DataFrame | None = None):
+    def plan_dimensions(self, processed: DataFrame, load_date=None):
         """(new dim_hub, partners to add, dates to add) for the incoming rows; no writes."""
-        conflicts = dimensions.hub_city_conflicts(processed, days).limit(1).collect()
+        conflicts = dimensions.hub_city_conflicts(processed).limit(1).collect()
         if conflicts:
             c = conflicts[0]
             raise ValueError(
                 f"hub {c['hub_code']!r} has cities {list(c['cities'])} on landing day {c['landing_date']}"
             )
-        hub = dimensions.upsert_hubs(self.dim_hub(), processed, load_date, days)
+        hub = dimensions.upsert_hubs(self.hub_records(), processed, load_date)
         partners = dimensions.new_partners(self.dim_partner(), processed)
         dates = dimensions.new_dates(self.dim_date(), processed)
         return hub, partners, dates
 
+    def _known(self) -> dict[str, dict]:
+        """The stored members: hub codes with city and latest landing day, partner names and dates."""
+        text, none = F.col("date_key").cast("string"), F.lit(None)
+        rows = (
+            self.hub_records().select(F.lit("hub").alias("kind"), "hub_code", "hub_city", "last_landing")
+            .union(self.dim_partner().select(F.lit("partner"), "partner_name", none, none))
+            .union(self.dim_date().select(F.lit("date"), text, none, none))
+        )
+        known: dict[str, dict] = {"hub": {}, "partner": {}, "date": {}}
+        for kind, name, city, day in rows.collect():  # dimensions are small: hubs, carriers and the calendar
+            known[kind][name] = (city, day)
+        return known
+
     def load(self, processed: DataFrame, load_date=None, validate: bool = True, reread: bool = False) -> LoadResult:
         """Load processed rows of one or more landing days, in landing order.
 
         Steps: check declared column rules (raise before any write), write the
         new dim_hub version, append new partners and dates, then append facts
         whose key is not stored.  The end state equals loading the landing days
-        one by one, and loading the same rows again changes nothing.  With ``reread``,
-        for rows that come straight from a columnar zone, each pass reads only the
-        columns it needs instead of caching all.
+        one by one, and loading the same rows again changes nothing.  The rows are first
+        written to a work folder, so that later steps read only the columns they need; with
+        ``reread``, for rows that come straight from a columnar zone, they are not.
         """
-        if reread:
-            return self._load(processed, load_date, validate)
-        processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return self._load(processed, load_date, validate)
-        finally:
-            processed.unpersist()
-
-    def _load(self, processed: DataFrame, load_date, validate: bool) -> LoadResult:
-        days = dimensions.hub_days(processed).persist()
-        try:
-            return self._load_with(processed, days, load_date, validate)
-        finally:
-            days.unpersist()
-
-    def _load_with(self, processed: DataFrame, days: DataFrame, load_date, validate: bool) -> LoadResult:
         self.finish_replacement()
-        hub, partners, dates = self.plan_dimensions(processed, load_date, days)
+        if not reread:
+            path = new_work_dir(self.spark, "to-load")
+            processed.write.parquet(path)
+            processed = self.spark.read.schema(processed.schema).parquet(path)
+        incoming = dimensions.incoming_members(processed, checks.breaks_fact_rule(processed)).collect()
+        known = self._known()
+        new = [m for m in incoming if m.name is not None and m.name not in known[m.kind]]
+        hubs = [m for m in incoming if m.kind == "hub"]
+        later = [m for m in hubs if m.last_day > (known["hub"].get(m.name, (None, None))[1] or dt.date.min)]
+        # A hub with one city, the stored one, brings no news; nor does one from an older day.
+        moved = any(m.low_city != m.high_city or m.low_city != known["hub"].get(m.name, (None,))[0] for m in later) or any(
+            m.low_city != m.high_city or m.last_day == known["hub"][m.name][1] and m.low_city != known["hub"][m.name][0]
+            for m in hubs if m not in later
+        )
+        partners = any(m.kind == "partner" for m in new)
+        if moved or partners or validate and any(m.broken for m in incoming):
+            self._load_members(processed, load_date, moved, partners, validate)
+        if later and not moved:
+            seen = self.spark.createDataFrame([(m.name, m.last_day) for m in later], "hub_code string, _seen date")
+            records = self.hub_records().join(F.broadcast(seen), "hub_code", "left")
+            self.write_version("dim_hub", records.withColumn("last_landing", F.greatest("last_landing", "_seen")).drop("_seen"))
+        if days := [(dt.date.fromisoformat(m.name),) for m in new if m.kind == "date"]:
+            rows = self.spark.createDataFrame(days, "date_key date").coalesce(1)
+            dimensions.calendar_rows(rows).write.mode("append").parquet(self._path("dim_date"))
+        dates = [dt.date.fromisoformat(m.name) for m in incoming if m.kind == "date" and m.name is not None]
+        offered = sum(m.rows for m in incoming if m.kind == "partner")
+        inserted, gained = self._load_facts(processed, dates)
+        if inserted or new or moved:
+            self.republish()
+        return LoadResult(offered, inserted, gained)
+
+    def _load_members(self, processed: DataFrame, load_date, hubs: bool, partners: bool, validate: bool) -> None:
+        """Check the rows and the members they bring, then write the dimensions that change."""
+        hub, added, calendar = self.plan_dimensions(processed, load_date)
         if validate:
-            violations = checks.column_violations(processed, hub, partners, dates)
-            bad = violations.filter(F.col("violations") > 0).collect()
+            bad = checks.column_violations(processed, hub, added, calendar).filter("violations > 0").collect()
             if bad:
                 detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in bad)
                 raise ValueError(f"rows break the warehouse's column rules: {detail}")
-        load_id = uuid.uuid4().hex
-        if self._hub_changes(processed, days):
+        if hubs:
             self.write_version("dim_hub", hub)
-        if not partners.isEmpty():
-            self.write_version("dim_partner", self.dim_partner().unionByName(partners))
-        if not dates.isEmpty():
-            dates.write.mode("append").parquet(self._path("dim_date"))
-
-        star = self.star()
-        offered_obs = Observation(f"offered_{load_id}")
-        resolved = facts.resolve_dim_keys(processed, star.dim_hub, star.dim_partner).observe(
-            offered_obs, F.count(F.lit(1)).alias("offered")
-        )
-        candidates = facts.first_arrivals(facts.project_facts(resolved))
-        touched = processed.select(F.col("event_date").alias("date_key")).distinct()
-        high = self.id_high_water()
+        if partners:
+            self.write_version("dim_partner", self.dim_partner().unionByName(added))
+
+    def _load_facts(self, processed: DataFrame, dates: list[dt.date]) -> tuple[int, tuple[dt.date, ...]]:
+        """Append the rows whose key is not stored; their number, and the event dates that gained facts.
+
+        Only the stored facts of ``dates``, the rows' event dates, are read.
+        """
+        counted = Observation(f"new_{uuid.uuid4().hex}")
+        arrivals = facts.first_arrivals(facts.with_typed_key(processed))
         staged = new_work_dir(self.spark, "new-facts")
-        facts.unseen(candidates, star.fact, touched).write.parquet(staged)
-        rows, inserted = facts.with_event_ids(self.spark.read.parquet(staged), high)
+        unseen = facts.unseen(arrivals, self.fact().where(F.col("date_key").isin(dates)))
+        unseen.observe(counted, F.count("*").alias("rows")).write.parquet(staged)
+        if (observed(counted) or {}).get("rows") == 0:
+            return 0, ()
+        high, load_id = self.id_high_water(), uuid.uuid4().hex
+        rows, inserted, gained = facts.with_event_ids(self.spark.read.schema(arrivals.schema).parquet(staged), high)
         if inserted:
             # Reserved before the append, so that ids of a load that breaks off are never given again.
             self._log(load_id, "reserve", reserved_upto=high + inserted)
@@ -320,15 +358,11 @@ class Warehouse:
             # execution splits a date that holds most of the rows.  Sorted files let
             # filters on hub and status skip row groups.
             (
-                facts.fact_rows(rows)
+                facts.fact_rows(facts.project_facts(facts.resolve_dim_keys(rows, self.dim_hub(), self.dim_partner()), "event_id"))
                 .hint("rebalance", "date_key")
                 .sortWithinPartitions("date_key", "hub_id", "status")
                 .write.mode("append")
                 .partitionBy("date_key")
                 .parquet(self._path("fact_shipment_events"))
             )
-        if self.database:
-            self.publish(self.database)
-        seen = observed(offered_obs)
-        offered = int(seen["offered"] or 0) if seen is not None else processed.count()
-        return LoadResult(offered=offered, inserted=inserted)
+        return inserted, gained
