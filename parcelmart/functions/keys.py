@@ -1,4 +1,4 @@
-"""Shipment-id handling: canonical UUID text and a syntax check."""
+"""Shipment ids in canonical form, their syntax check, and names without their spelling variants."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def canonical_uuid(col) -> Column:
     )
 
 
+def plain_name(col) -> Column:
+    """A name in lower case, without the Unicode white space around it; equal for spelling variants."""
+    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
+
+
 def is_uuid_text(col) -> Column:
     """True when the text is a UUID the warehouse accepts; null for null input."""
     c = F.col(col) if isinstance(col, str) else col

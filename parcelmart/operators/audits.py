@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelmart.functions.keys import canonical_uuid
+from parcelmart.functions.keys import canonical_uuid, plain_name
 from parcelmart.functions.numbers import pct
 from parcelmart.operators.quality import tag_reasons
 
@@ -18,8 +18,7 @@ def name_variants(raw: DataFrame, columns=("hub_code", "delivery_partner")) -> D
     parts = []
     for c in columns:
         counts = raw.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-        norm = F.lower(F.regexp_replace(F.col("_v"), r"^\s+|\s+$", ""))
-        grouped = counts.groupBy(norm.alias("normalized")).agg(
+        grouped = counts.groupBy(plain_name("_v").alias("normalized")).agg(
             F.array_sort(F.collect_list("_v")).alias("spellings"), F.sum("_n").cast("long").alias("rows")
         )
         parts.append(

@@ -7,8 +7,6 @@ of each key, and anti-joined with the stored fact, so replays insert nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,23 +82,22 @@ def unseen(candidates: DataFrame, stored_fact: DataFrame) -> DataFrame:
     return candidates.join(stored_fact.select(*FACT_KEY), list(FACT_KEY), "left_anti")
 
 
-def with_event_ids(new_rows: DataFrame, above: int) -> tuple[DataFrame, int, tuple[dt.date, ...]]:
-    """New rows numbered from ``above + 1`` without gaps, how many there are, and their event dates.
+def with_event_ids(new_rows: DataFrame, above: int) -> tuple[DataFrame, int]:
+    """New rows numbered from ``above + 1`` without gaps, and how many there are.
 
     ``new_rows`` is read from Parquet files.  A row's id follows from its file's
     place among the files and its own place in the file, so every reading gives
     the same ids and no task holds more than its own rows.
     """
     placed = new_rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    # One row per written file; dates are bounded by the calendar.
-    files = placed.groupBy("_file").agg(F.count("*").alias("rows"), F.collect_set("event_date").alias("dates")).orderBy("_file").collect()
+    files = sorted(placed.groupBy("_file").agg(F.count("*").alias("rows")).collect())  # one row per written file
     begins, total = [], 0
     for file in files:
         begins.append((file["_file"], above + 1 + total))
         total += file["rows"]
     begin = new_rows.sparkSession.createDataFrame(begins, "_file string, _begin long")
     numbered = placed.join(F.broadcast(begin), "_file").withColumn("event_id", F.col("_begin") + F.col("_row"))
-    return numbered.drop("_file", "_row", "_begin"), total, tuple(sorted({d for file in files for d in file["dates"]}))
+    return numbered.drop("_file", "_row", "_begin"), total
 
 
 def in_even_files(sorted_facts: DataFrame, rows_per_file: int) -> DataFrame:

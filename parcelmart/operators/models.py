@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmart.operators.dimensions import master_by_code
-from parcelmart.operators.stats import median_continuous
 from parcelmart.plans.star import Star
 from parcelmart.session import maybe_broadcast, new_work_dir
 
@@ -76,17 +75,14 @@ def eta_model(star: Star, split: dt.datetime, min_segment: int = 30) -> DataFram
     test = ex.where(F.col("picked_up_at") >= F.lit(split))
     levels = [["partner_id", "delivery_hub_id"], ["partner_id"]]
     pred = test.select("shipment_id", "actual_hours", *{c for lv in levels for c in lv})
+    median = F.percentile_approx("actual_hours", 0.5, 100_000)
     cols = []
     for i, keys in enumerate(levels):
-        med = median_continuous(train, keys, "actual_hours", f"_m{i}")
-        size = train.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"_n{i}"))
-        seg = med.join(size, keys).where(F.col(f"_n{i}") >= min_segment).drop(f"_n{i}")
-        pred = pred.join(maybe_broadcast(seg), keys, "left")
+        segments = train.groupBy(*keys).agg(median.alias(f"_m{i}"), F.count("*").alias("_n")).where(F.col("_n") >= min_segment)
+        pred = pred.join(maybe_broadcast(segments.drop("_n")), keys, "left")
         cols.append(F.col(f"_m{i}"))
-    overall = median_continuous(train.withColumn("_all", F.lit(1)), ["_all"], "actual_hours", "_m").first()["_m"]
-    return pred.select(
-        "shipment_id", "actual_hours", F.coalesce(*cols, F.lit(overall)).alias("predicted_hours")
-    )
+    overall = train.agg(median).first()[0]
+    return pred.select("shipment_id", "actual_hours", F.coalesce(*cols, F.lit(overall).cast("double")).alias("predicted_hours"))
 
 
 def delay_risk_model(star: Star, hub_master: DataFrame, split: dt.datetime) -> DataFrame:

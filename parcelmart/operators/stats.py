@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmart.functions.numbers import int_div
+from parcelmart.session import maybe_broadcast
 
 
 def _middle_ranks(n):
@@ -55,20 +56,20 @@ def median_continuous(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
     ).select(*g, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    tagged = data.join(bounds, g)
+    tagged = data.join(maybe_broadcast(bounds), g)
     below = tagged.groupBy(*g).agg(
         F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
         F.count_if(F.col(value) <= F.col("_hi")).alias("_upto"),
-        F.count(F.lit(1)).alias("_all"),
+        F.count(F.lit(1)).alias("_total"),
     )
-    first, second = _middle_ranks(F.col("_all"))
+    first, second = _middle_ranks(F.col("_total"))
     bracketed = (F.col("_below") < first) & (F.col("_upto") >= second)
     below = below.select(*g, F.when(bracketed, F.col("_below")).otherwise(
         F.raise_error(F.lit("the sketch does not bracket the median")).cast("long")
     ).alias("_below"))
     band = tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
     w = Window.partitionBy(*g).orderBy(value)
-    band = band.join(below, g).withColumn("_rank", F.col("_below") + F.row_number().over(w))
+    band = band.join(maybe_broadcast(below), g).withColumn("_rank", F.col("_below") + F.row_number().over(w))
     k1, k2 = _middle_ranks(F.col("_n"))
     band = band.withColumns({"_k1": k1, "_k2": k2})
     picked = band.where((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2")))

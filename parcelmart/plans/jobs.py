@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from parcelmart.operators import audits, checks, defects, dimensions, facts, graph
 from parcelmart.operators.dedupe import repeated_keys
 from parcelmart.operators.enrich import enrich
+from parcelmart.operators.typos import typo_pairs
 from parcelmart.operators.quality import quarantined_rows, valid_rows
 from parcelmart.plans import pipeline, reports, sql_reports, upkeep
 from parcelmart.plans.ingest import Zones, daily_ingest as run_daily_ingest
@@ -74,6 +75,11 @@ def name_variant_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.name_variants(_raw(spark, input_dir))
 
 
+def name_typos(spark: SparkSession, input_dir: str) -> DataFrame:
+    """City and partner names that one slip of the keyboard turns into each other."""
+    return typo_pairs(_raw(spark, input_dir), ("hub_city", "delivery_partner"))
+
+
 def inject_defects(spark: SparkSession, input_dir: str) -> DataFrame:
     return defects.inject_defects(_raw(spark, input_dir), "weight_kg", 0.05, -1.0, seed=7).select(*RAW_COLUMNS)
 
@@ -167,6 +173,16 @@ def dim_hub_region(spark: SparkSession, input_dir: str) -> DataFrame:
     return dimensions.hub_regions(_star(spark, input_dir).dim_hub, read_table(spark, input_dir, "hub_master"))
 
 
+def fact_hub_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every fact with the city that its hub had on the event's date."""
+    return reports.facts_with_hub_history(_star(spark, input_dir), dim_hub_scd2(spark, input_dir), dim_hub_region(spark, input_dir))
+
+
+def delivery_survival_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per partner, the share of parcels still undelivered so many hours after pickup."""
+    return reports.delivery_survival(_star(spark, input_dir))
+
+
 def hub_daily_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.hub_daily_counts(_star(spark, input_dir))
 
@@ -374,7 +390,7 @@ def fact_load_replay(spark: SparkSession, input_dir: str) -> DataFrame:
 
     wh = pipeline.new_warehouse(spark, input_dir, "replay-star")
     zone = new_work_dir(spark, "replay-processed")
-    pipeline.processed(spark, input_dir).repartition("landing_date").write.partitionBy("landing_date").parquet(zone)
+    pipeline.processed(spark, input_dir).hint("rebalance", "landing_date").write.partitionBy("landing_date").parquet(zone)
     processed = spark.read.parquet(zone)
     wh.load(processed, reread=True)
     return replay_report(spark, wh, processed)
@@ -440,7 +456,7 @@ def restate_day(spark: SparkSession, input_dir: str, day: dt.date = dt.date(2026
     )
 
     def land_and_transform():
-        landing.land_events(corrected, zones.raw)
+        landing.land_events(corrected, zones.raw, [day])
         run_transform_day(spark, zones.raw, zones.processed, zones.quarantine, day)
 
     upkeep.restate_day(wh, zones.processed, day, land_and_transform, new_work_dir(spark, "restated-facts"))
@@ -452,13 +468,12 @@ def hub_daily_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     _raw(spark, input_dir)
     wh = pipeline.new_warehouse(spark, input_dir, "refreshed-star")
     zone = new_work_dir(spark, "refresh-processed")
-    pipeline.processed(spark, input_dir).repartition("landing_date").write.partitionBy("landing_date").parquet(zone)
+    pipeline.processed(spark, input_dir).hint("rebalance", "landing_date").write.partitionBy("landing_date").parquet(zone)
     processed = spark.read.parquet(zone)
     summary = upkeep.HubDailySummary(wh, new_work_dir(spark, "hub-daily"))
     for (day,) in processed.select("landing_date").distinct().orderBy("landing_date").collect():
         rows = processed.where(F.col("landing_date") == F.lit(day))
-        wh.load(rows, reread=True)
-        summary.refresh(day, rows.select(F.col("event_date").alias("date_key")))
+        summary.refresh(day, wh.load(rows, reread=True).dates)
     return summary.rows()
 
 

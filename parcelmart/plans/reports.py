@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmart.functions.calendar import month_start
-from parcelmart.functions.numbers import hundredths_of, mean_2dp, pct
+from parcelmart.functions.numbers import hundredths_of, int_div, mean_2dp, pct
 from parcelmart.functions.times import hours_between
 from parcelmart.operators.dimensions import hub_regions, master_by_code
+from parcelmart.operators.history import valid_at
 from parcelmart.operators.stats import median_continuous, median_discrete
 from parcelmart.plans.star import Star
 from parcelmart.schemas import FACT_COLUMNS, LIFECYCLE_STATUSES
@@ -493,10 +494,46 @@ def pincode_heavy_hitters(star: Star, share: float = 0.005) -> DataFrame:
     """
     d = star.fact.where((F.col("status") == "DELIVERED") & F.col("destination_pincode").isNotNull())
     counts = d.groupBy("destination_pincode").agg(F.count(F.lit(1)).alias("est_count"))
-    # the total over the (small) per-code table
-    total = F.sum("est_count").over(Window.partitionBy())
-    return (
-        counts.withColumn("_n", total)
-        .where(F.col("est_count") >= F.lit(share) * F.col("_n"))
-        .select("destination_pincode", "est_count")
+    total = counts.agg(F.sum("est_count").alias("_n"))
+    return counts.join(F.broadcast(total), F.col("est_count") >= F.lit(share) * F.col("_n")).drop("_n")
+
+
+def facts_with_hub_history(star: Star, versions: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every fact with the city its hub had on the event's date, its present city and its region.
+
+    ``versions`` and ``regions`` hold the hub's history and present region by ``hub_code`` and ``hub_id``.
+    Cities are looked up once per hub and date, so a fact meets one row.
+    """
+    hubs = star.dim_hub.select("hub_id", "hub_code", F.col("hub_city").alias("current_city"))
+    hubs = hubs.join(regions.select("hub_id", "region"), "hub_id", "left")
+    days = star.fact.select("hub_id", "date_key").distinct().join(hubs, "hub_id")
+    cities = valid_at(days, versions.select("hub_code", "hub_city", F.col("valid_from").alias("version_from")), "hub_code", "date_key", "version_from")
+    known = maybe_broadcast(days.join(cities, ["hub_code", "date_key"], "left"))
+    return star.fact.join(known, ["hub_id", "date_key"], "left").select(
+        "shipment_id", "event_time", "status", "hub_code", "hub_city", "version_from", "current_city", "region"
+    )
+
+
+def delivery_survival(star: Star) -> DataFrame:
+    """Kaplan-Meier estimate per partner: the share of parcels still undelivered a number of hours after pickup.
+
+    Parcels not delivered yet count as long as they have been watched, up to the newest fact.
+    Parcels are first counted per partner and hour, so the running sums and products go over hours, never over parcels.
+    """
+    at = lambda status, value: F.min(F.when(F.col("status") == status, value))
+    parcels = star.fact.groupBy("shipment_id").agg(
+        at("PICKED_UP", F.struct("event_time", "partner_id")).alias("pickup"), at("DELIVERED", F.col("event_time")).alias("delivered_at")
+    ).where("pickup IS NOT NULL")
+    newest = star.fact.agg(F.max("event_time")).first()[0]
+    until = F.coalesce("delivered_at", F.lit(newest).cast("timestamp_ntz"))
+    waited = F.timestamp_diff("MICROSECOND", F.col("pickup.event_time"), until)
+    counts = parcels.where(waited >= 0).groupBy("pickup.partner_id", int_div(waited, F.lit(3_600_000_000)).alias("hour")).agg(
+        F.count("*").alias("parcels"), F.count("delivered_at").alias("delivered")
+    )
+    by_hour = Window.partitionBy("partner_id").orderBy("hour")
+    still = F.sum("parcels").over(by_hour.rowsBetween(0, Window.unboundedFollowing))
+    rows = counts.withColumn("at_risk", still).where("delivered > 0")
+    share = F.product(1 - F.col("delivered") / F.col("at_risk")).over(by_hour.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.withColumn("undelivered_share", share).join(_partners(star), "partner_id").select(
+        "partner_name", "hour", "at_risk", "delivered", "undelivered_share"
     )

@@ -6,13 +6,13 @@ Layout::
     <root>/dim_partner/version=NNNNNN/   likewise
     <root>/dim_date/                     append-only
     <root>/fact_shipment_events/date_key=YYYY-MM-DD/   loads append; corrections replace whole dates
-    <root>/_load_log/                    one row per load step (id reservations)
+    <root>/_reserved/                    one empty file per load, named for the last fact id it reserved
 
 Hubs and partners are small and can change in place, so a load that changes them
 writes a new complete version and readers take the newest committed one: a reader
 never sees a half-written table, and an interrupted load leaves the previous version.
 Loads only add dates and facts, so an anti-join on the natural key plus an append
-is idempotent.  Fact ids are reserved in the load log before the append, so a
+is idempotent.  Fact ids are reserved before the append, so a
 crash between the two steps can waste ids but never reuse them.
 """
 
@@ -30,17 +30,6 @@ from parcelmart import schemas as S
 from parcelmart.operators import checks, dimensions, facts
 from parcelmart.session import hadoop_fs, list_dir, new_work_dir, observed, path_exists
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("load_id", T.StringType()),
-        T.StructField("step", T.StringType()),
-        T.StructField("logged_at", T.TimestampNTZType()),
-        T.StructField("reserved_upto", T.LongType()),
-        T.StructField("offered", T.LongType()),
-        T.StructField("inserted", T.LongType()),
-    ]
-)
-
 
 @dataclass(frozen=True)
 class Star:
@@ -61,7 +50,7 @@ class Star:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """Rows offered, facts added, and the event dates that gained any."""
+    """Rows offered, facts added, and the event dates of the rows offered."""
 
     offered: int
     inserted: int
@@ -150,12 +139,15 @@ class Warehouse:
             F.count("*").alias("facts"), F.min("hub_id").alias("low_hub"), F.max("hub_id").alias("high_hub")
         )
 
+    def stored_files(self) -> DataFrame:
+        """``path``, ``length`` and ``modificationTime`` of every file of the star's tables; none is opened."""
+        tables = [self._path(t) for t in ("dim_hub", "dim_partner", "dim_date", "fact_shipment_events")]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return files.load([t for t in tables if path_exists(self.spark, t)]).select("path", "length", "modificationTime")
+
     def star(self) -> Star:
         return Star(self.dim_hub(), self.dim_partner(), self.dim_date(), self.fact())
 
-    def load_log(self) -> DataFrame:
-        return self._read("_load_log", _LOG_SCHEMA)
-
     def publish(self, database: str) -> None:
         """Name the star's tables in ``database`` of the catalog, where other sessions find them.
 
@@ -242,16 +234,15 @@ class Warehouse:
         for (day,) in emptied.collect():  # dates are bounded by the calendar
             rows.drop("date_key").limit(0).write.mode("overwrite").parquet(f"{self._path('fact_shipment_events')}/date_key={day}")
 
-    def _log(self, load_id: str, step: str, reserved_upto=None, offered=None, inserted=None) -> None:
-        row = [(load_id, step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reserved_upto, offered, inserted)]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("_load_log"))
+    def _reserve_ids(self, upto: int) -> None:
+        fs, mark = hadoop_fs(self.spark, f"{self._path('_reserved')}/{upto:020d}")
+        fs.create(mark).close()
 
     def id_high_water(self) -> int:
         """Largest fact id ever reserved (or stored, for tables loaded elsewhere)."""
-        log = self.load_log()
-        reserved = log.coalesce(1).agg(F.max("reserved_upto")).first()[0]
-        if reserved is not None:
-            return int(reserved)
+        reserved = list_dir(self.spark, self._path("_reserved"))
+        if reserved:
+            return int(reserved[-1])
         stored = self.fact().agg(F.max("event_id")).first()[0]
         return int(stored or 0)
 
@@ -319,10 +310,10 @@ class Warehouse:
             dimensions.calendar_rows(rows).write.mode("append").parquet(self._path("dim_date"))
         dates = [dt.date.fromisoformat(m.name) for m in incoming if m.kind == "date" and m.name is not None]
         offered = sum(m.rows for m in incoming if m.kind == "partner")
-        inserted, gained = self._load_facts(processed, dates)
+        inserted = self._load_facts(processed, dates)
         if inserted or new or moved:
             self.republish()
-        return LoadResult(offered, inserted, gained)
+        return LoadResult(offered, inserted, tuple(dates))
 
     def _load_members(self, processed: DataFrame, load_date, hubs: bool, partners: bool, validate: bool) -> None:
         """Check the rows and the members they bring, then write the dimensions that change."""
@@ -337,8 +328,8 @@ class Warehouse:
         if partners:
             self.write_version("dim_partner", self.dim_partner().unionByName(added))
 
-    def _load_facts(self, processed: DataFrame, dates: list[dt.date]) -> tuple[int, tuple[dt.date, ...]]:
-        """Append the rows whose key is not stored; their number, and the event dates that gained facts.
+    def _load_facts(self, processed: DataFrame, dates: list[dt.date]) -> int:
+        """Append the rows whose key is not stored, and return their number.
 
         Only the stored facts of ``dates``, the rows' event dates, are read.
         """
@@ -348,12 +339,12 @@ class Warehouse:
         unseen = facts.unseen(arrivals, self.fact().where(F.col("date_key").isin(dates)))
         unseen.observe(counted, F.count("*").alias("rows")).write.parquet(staged)
         if (observed(counted) or {}).get("rows") == 0:
-            return 0, ()
-        high, load_id = self.id_high_water(), uuid.uuid4().hex
-        rows, inserted, gained = facts.with_event_ids(self.spark.read.schema(arrivals.schema).parquet(staged), high)
+            return 0
+        high = self.id_high_water()
+        rows, inserted = facts.with_event_ids(self.spark.read.schema(arrivals.schema).parquet(staged), high)
         if inserted:
             # Reserved before the append, so that ids of a load that breaks off are never given again.
-            self._log(load_id, "reserve", reserved_upto=high + inserted)
+            self._reserve_ids(high + inserted)
             # Rebalance by date so each task writes few date partitions; adaptive
             # execution splits a date that holds most of the rows.  Sorted files let
             # filters on hub and status skip row groups.
@@ -365,4 +356,4 @@ class Warehouse:
                 .partitionBy("date_key")
                 .parquet(self._path("fact_shipment_events"))
             )
-        return inserted, gained
+        return inserted

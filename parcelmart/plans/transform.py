@@ -97,7 +97,7 @@ def transform_day(
     return write_outputs(raw, processed_root, quarantine_root, [day])
 
 
-def _days(first: dt.date, last: dt.date) -> list[dt.date]:
+def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
@@ -106,7 +106,7 @@ def transform_range(
 ) -> TransformResult:
     """Transform every landing day in [first, last] in one job."""
     raw = read_landed_range(spark, landing_root, first, last)
-    return write_outputs(raw, processed_root, quarantine_root, _days(first, last))
+    return write_outputs(raw, processed_root, quarantine_root, days_between(first, last))
 
 
 def read_processed(spark: SparkSession, processed_root: str, first=None, last=None) -> DataFrame:

@@ -9,12 +9,13 @@ Re-landing a day replaces only that day's folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelmart.schemas import EVENT_FIELDS
-from parcelmart.session import maybe_broadcast, path_exists
+from parcelmart.schemas import EVENT_FIELDS, RAW_SCHEMA
+from parcelmart.session import maybe_broadcast, observed, path_exists
 from parcelmart.sources.lines import non_blank, parse_events, read_lines
 
 
@@ -33,10 +34,16 @@ def partition_columns(date_col: str = "landing_date") -> dict:
     }
 
 
-def land_events(raw: DataFrame, root: str) -> None:
-    """Write raw events (eight fields + arrival columns) as JSON Lines per landing day."""
+def land_events(raw: DataFrame, root: str, days: Iterable[dt.date] = ()) -> None:
+    """Write raw events (eight fields + arrival columns) as JSON Lines per landing day.
+
+    ``days`` are those that were sent.  One that had landed before, and now has no rows, is
+    left with an empty folder.
+    """
+    landed = Observation()
     order = ["year", "month", "day", "source_file", "line_no"]
-    out = raw.withColumns(partition_columns()).repartitionByRange("landing_date", "source_file", "line_no")
+    sent = raw.observe(landed, F.collect_set("landing_date").alias("days"))
+    out = sent.withColumns(partition_columns()).repartitionByRange("landing_date", "source_file", "line_no")
     (
         out.sortWithinPartitions(*order)
         .select(*EVENT_FIELDS, "year", "month", "day")
@@ -46,6 +53,10 @@ def land_events(raw: DataFrame, root: str) -> None:
         .partitionBy("year", "month", "day")
         .json(root)
     )
+    spark = raw.sparkSession
+    for day in sorted(set(days) - set((observed(landed) or {}).get("days") or ())):
+        if path_exists(spark, day_folder(root, day)):
+            spark.createDataFrame([], RAW_SCHEMA).write.mode("overwrite").json(day_folder(root, day))
 
 
 def _date_of_path() -> F.Column:

@@ -19,7 +19,7 @@ from parcelmart.session import path_exists
 from parcelmart.sources.landing import day_folder
 
 PROCESSED_FIELDS = (
-    "hub_code string, event_time timestamp_ntz, is_delayed boolean, source_file string, line_no int, "
+    "shipment_id string, status string, delivery_partner string, hub_code string, event_time timestamp_ntz, is_delayed boolean, source_file string, line_no int, "
     "year string, month string, day string"
 )
 # Spark drops rows at the watermark too; an event exactly 48 hours old still counts.

@@ -116,8 +116,8 @@ def test_the_summary_counts_revisions_and_a_second_refresh_changes_nothing(spark
     for _ in range(2):
         for rows in days:
             processed = processed_rows(raw_frame(spark, rows))
-            wh.load(processed)
-            summary.refresh(rows[0][8], processed.select(F.col("event_date").alias("date_key")))
+            loaded = wh.load(processed)
+            summary.refresh(rows[0][8], loaded.dates)
         got = {(r.hub_id, r.date_key.day): tuple(r)[2:] for r in summary.rows().collect()}
         assert got == {(1, 8): (3, 0, 1, 2, dt.date(2024, 1, 9)), (4, 9): (1, 0, 0, 1, dt.date(2024, 1, 9))}
 
