@@ -1,15 +1,11 @@
--- The three heaviest events of each partner; an unknown weight counts as heaviest.
-WITH placed AS (
-    SELECT
-        partner_id, shipment_id, weight_kg,
-        row_number() OVER (
-            PARTITION BY partner_id
-            ORDER BY weight_kg DESC NULLS FIRST, shipment_id, event_time, status
-        ) AS place
+-- Three heaviest events for every partner; an unknown weight counts as heaviest.
+SELECT dim_partner.partner_name, heaviest.shipment_id, heaviest.weight_kg
+FROM dim_partner,
+  LATERAL (
+    SELECT shipment_id, weight_kg
     FROM fact_shipment_events
-)
-SELECT partner_name, shipment_id, weight_kg
-FROM placed
-JOIN dim_partner USING (partner_id)
-WHERE place <= 3
+    WHERE fact_shipment_events.partner_id = dim_partner.partner_id
+    ORDER BY weight_kg DESC NULLS FIRST, shipment_id, event_time, status
+    LIMIT 3
+  ) AS heaviest
 ORDER BY partner_name, weight_kg DESC NULLS FIRST
