@@ -19,14 +19,14 @@ from parcelmart.operators.dedupe import repeated_keys
 from parcelmart.operators.enrich import enrich
 from parcelmart.operators.typos import typo_pairs
 from parcelmart.operators.quality import quarantined_rows, valid_rows
-from parcelmart.plans import pipeline, reports, sql_reports, upkeep
+from parcelmart.plans import derived, pipeline, reports, sql_reports, upkeep
 from parcelmart.plans.ingest import Zones, daily_ingest as run_daily_ingest
 from parcelmart.plans.star import Warehouse
 from parcelmart.plans.transform import kept_rows, read_processed, transform_day as run_transform_day
 from parcelmart.plans.transform import transform_range as run_transform_range
 from parcelmart.schemas import EVENT_FIELDS, PROCESSED_COLUMNS, RAW_COLUMNS, TEXT_KEY
 from parcelmart.session import ensure_utc, new_work_dir
-from parcelmart.sources import landing
+from parcelmart.sources import archive, landing
 from parcelmart.sources.tables import read_table
 from parcelmart.sources.zones import read_zone
 
@@ -477,7 +477,29 @@ def hub_daily_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     return summary.rows()
 
 
+def distinct_shipments_range(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimated shipments of each hub in the 7 and 28 days up to each date, from stored sketches."""
+    sketches = derived.ShipmentSketches(pipeline.loaded_warehouse(spark, input_dir), new_work_dir(spark, "shipment-sketches"))
+    sketches.refresh()
+    return sketches.trailing()
+
+
+def fact_by_shipment(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store the facts a second time grouped by shipment; return the size of each group."""
+    wh = pipeline.loaded_warehouse(spark, input_dir)
+    copy = derived.FactsByShipment(wh, wh.root.rsplit("/", 1)[-1].replace("-", "_") + "_by_shipment")
+    copy.add_new()
+    return copy.group_sizes()
+
+
 # ------------------------------------------------------------- partner feed text
+def raw_archive(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Archive the feed's events with all their fields; report each field's types and when they occur."""
+    root = new_work_dir(spark, "raw-archive")
+    archive.archive_lines(read_table(spark, input_dir, "landing_lines"), root)
+    return archive.field_types(archive.read_archive(spark, root))
+
+
 def landing_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     from parcelmart.operators import feed
 
@@ -491,6 +513,13 @@ def raw_field_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- models
+def status_path_mining(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sequences of statuses that at least one shipment in a hundred goes through."""
+    from parcelmart.operators import paths
+
+    return paths.frequent_patterns(_star(spark, input_dir).fact, new_work_dir(spark, "shipment-paths"))
+
+
 MODEL_SPLIT = dt.datetime(2026, 5, 1)
 
 

@@ -343,10 +343,13 @@ def hub_transfer_flows(star: Star) -> DataFrame:
     moves = _with_next(star).where(
         F.col("hub_id").isNotNull() & F.col("_next_hub").isNotNull() & (F.col("hub_id") != F.col("_next_hub"))
     )
-    return moves.groupBy(F.col("hub_id").alias("from_hub_id"), F.col("_next_hub").alias("to_hub_id")).agg(
-        F.count(F.lit(1)).alias("movements"),
-        F.count_distinct("shipment_id").alias("shipments"),
-        F.avg(hours_between("_next_time", "event_time")).alias("avg_hours"),
+    # One row per shipment and pair first: its scans are together already, so no fact is shuffled again.
+    per_shipment = moves.groupBy("shipment_id", F.col("hub_id").alias("from_hub_id"), F.col("_next_hub").alias("to_hub_id")).agg(
+        F.count("*").alias("_movements"), F.sum(hours_between("_next_time", "event_time")).alias("_hours")
+    )
+    return per_shipment.groupBy("from_hub_id", "to_hub_id").agg(
+        F.sum("_movements").alias("movements"), F.count("*").alias("shipments"),
+        (F.sum("_hours") / F.sum("_movements")).alias("avg_hours"),
     )
 
 
