@@ -15,27 +15,63 @@ from parcelmart.llm.tables import per_text
 # Phrases whose places are counted, with their labels.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Further notices, found in the same pass.
+# Further notices, found in the same pass: licences by name, and by what their texts begin with or state.
 NOTICE_PHRASES = {
     "mit license": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "apache license": "apache",
     "bsd license": "bsd",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "isc license": "isc",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "zlib license": "zlib",
+    "without any express or implied warranty in no event will the authors be held liable": "zlib",
+    "boost software license": "bsl",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy": "bsl",
+    "unlicense org": "unlicense",
+    "free and unencumbered software released into the public domain": "unlicense",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "european union public license": "eupl",
+    "open font license": "ofl",
+    "artistic license": "artistic",
     "lesser general public license": "lgpl",
     "affero general public license": "agpl",
+    "free documentation license": "gfdl",
+    "server side public license": "sspl",
+    "business source license": "busl",
     "cc by nc": "cc-by-nc",
     "cc by nd": "cc-by-nd",
     "cc by sa": "cc-by-sa",
     "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
+    "creative commons zero": "cc0",
     "cc0": "cc0",
+    "no rights reserved": "cc0",
     "public domain": "public-domain",
 }
+# The British spelling of every notice names the same licence.
+NOTICES = {
+    spelling: label
+    for phrase, label in {**BASE_PHRASES, **NOTICE_PHRASES}.items()
+    for spelling in (phrase, phrase.replace("license", "licence"))
+}
 TAG = "spdx license identifier"
 
 # How freely text under a licence may be reused, from 0 to 1.
 FREEDOM = {
-    "cc0": 1.0, "public-domain": 1.0, "mit": 1.0, "bsd": 1.0, "apache": 1.0, "cc-by": 0.9, "mpl": 0.7,
-    "cc-by-sa": 0.6, "lgpl": 0.6, "gpl": 0.5, "agpl": 0.4, "cc-by-nd": 0.2, "cc-by-nc": 0.2, "other": 0.3, "reserved": 0.0,
+    "cc0": 1.0, "public-domain": 1.0, "unlicense": 1.0, "0bsd": 1.0, "mit": 1.0, "isc": 1.0, "bsd": 1.0, "zlib": 1.0, "bsl": 1.0,
+    "x11": 1.0, "ncsa": 1.0, "postgresql": 1.0, "python": 1.0, "psf": 1.0, "wtfpl": 1.0, "apache": 1.0,
+    "cc-by": 0.9, "artistic": 0.8, "ofl": 0.8, "mpl": 0.7, "epl": 0.7, "cddl": 0.7,
+    "cc-by-sa": 0.6, "lgpl": 0.6, "eupl": 0.5, "gpl": 0.5, "gfdl": 0.5, "agpl": 0.4, "sspl": 0.3, "other": 0.3,
+    "cc-by-nd": 0.2, "cc-by-nc": 0.2, "busl": 0.2, "reserved": 0.0,
 }
 NO_NOTICE = 0.5
 
@@ -48,7 +84,7 @@ PRECEDENCE = {b"or": 1, b"and": 2, b"with": 3}
 @cache
 def _automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for phrase in {**BASE_PHRASES, **NOTICE_PHRASES, TAG: ""}:
+    for phrase in (*NOTICES, TAG):
         automaton.add_word(f" {phrase} ", phrase)
     automaton.make_automaton()
     return automaton
@@ -125,7 +161,7 @@ def scan_licences(text: bytes) -> tuple:
             continue
         if phrase in BASE_PHRASES:
             base.append((end - phrase.count(" ") - 1, BASE_PHRASES[phrase]))
-        labels.add(BASE_PHRASES.get(phrase) or NOTICE_PHRASES[phrase])
+        labels.add(NOTICES[phrase])
     freedom += [FREEDOM[label] for label in labels]
     if tags:
         is_word = np.frombuffer(b" " + spaced + b" ", np.uint8) != 0x20
