@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions.keys import canonical_uuid, plain_name
 from parcelmart.functions.numbers import pct
+from parcelmart.functions.times import parse_event_time
 from parcelmart.operators.quality import tag_reasons
+from parcelmart.schemas import FACT_KEY, TEXT_KEY
 
 
 def name_variants(raw: DataFrame, columns=("hub_code", "delivery_partner")) -> DataFrame:
@@ -122,3 +124,29 @@ def partner_late_landing(processed: DataFrame, late_days: int = 2) -> DataFrame:
         "delivery_partner", F.trunc("landing_date", "month").alias("landing_month")
     ).agg(F.count(F.lit(1)).alias("rows"), F.count_if(lag >= late_days).alias("late_rows"))
     return agg.withColumn("late_pct", pct("late_rows", "rows"))
+
+
+def trace_rows(raw: DataFrame, fact: DataFrame) -> DataFrame:
+    """What became of every raw row, and the fact that holds its event.
+
+    ``outcome`` is quarantined, repeated (its text key came earlier that landing day), skipped (an earlier day or
+    spelling holds its typed key) or loaded.  Rows are compared with the first arrival of their key, found by
+    aggregation, so many copies of one row never meet in a task.
+    """
+    tagged = tag_reasons(raw).select("source_file", "line_no", "landing_date", *TEXT_KEY, "quarantine_reason")
+    place = F.struct("source_file", "line_no")
+    kept = tagged.where("quarantine_reason = ''").groupBy("quarantine_reason", "landing_date", *TEXT_KEY).agg(F.min(place).alias("_kept"))
+    typed = kept.withColumns({"_id": canonical_uuid("shipment_id"), "_time": parse_event_time("event_time"), "_status": F.col("status")})
+    loaded = typed.groupBy("_id", "_time", "_status").agg(F.min(F.struct("landing_date", "_kept")).alias("_first"))
+    facts = fact.select("event_id", *(F.col(c).alias(n) for c, n in zip(FACT_KEY, ("_id", "_time", "_status"))))
+    keys = typed.join(loaded.join(facts, ["_id", "_time", "_status"], "left"), ["_id", "_time", "_status"])
+    traced = tagged.join(keys, ["quarantine_reason", "landing_date", *TEXT_KEY], "left")
+    holder = F.col("_first._kept")
+    outcome = (
+        F.when(F.col("quarantine_reason") != "", "quarantined").when(place != F.col("_kept"), "repeated")
+        .when(place != holder, "skipped").otherwise("loaded")
+    )
+    return traced.select(
+        "source_file", "line_no", outcome.alias("outcome"), F.nullif("quarantine_reason", F.lit("")).alias("quarantine_reason"), "event_id",
+        holder["source_file"].alias("loaded_source_file"), holder["line_no"].alias("loaded_line_no"),
+    )

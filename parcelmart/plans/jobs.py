@@ -105,6 +105,11 @@ def run_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.run_metrics(raw, pipeline.processed(spark, input_dir))
 
 
+def trace_raw_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every landed row, whether it was loaded, and if not why, with the fact that holds its event."""
+    return audits.trace_rows(_raw(spark, input_dir), _star(spark, input_dir).fact)
+
+
 # ------------------------------------------------------------- the loaded star
 def _star(spark, input_dir):
     return pipeline.loaded_star(spark, input_dir)
