@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions.keys import canonical_uuid
 from parcelmart.functions.numbers import weight_decimal
-from parcelmart.operators.dedupe import keep_first
+from parcelmart.operators.dedupe import keep_first, keep_first_of_stored
 from parcelmart.schemas import FACT_COLUMNS, FACT_KEY
 from parcelmart.session import maybe_broadcast
 
 # Arrival order of processed rows across landing days.
 ARRIVAL_ORDER = ("landing_date", "source_file", "line_no")
 
+# Columns of processed rows that a fact is made of.
+LOADED_COLUMNS = (*FACT_KEY, "hub_code", "delivery_partner", "event_date", "weight_kg", "destination_pincode", "is_delayed")
+
 
 def resolve_dim_keys(processed: DataFrame, dim_hub: DataFrame, dim_partner: DataFrame) -> DataFrame:
     """Add ``hub_id`` and ``partner_id`` by exact code and name; a miss raises.
@@ -68,16 +71,18 @@ def project_facts(resolved: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def first_arrivals(projected: DataFrame) -> DataFrame:
-    """One row per fact key: the earliest in (landing_date, source_file, line_no)."""
-    return keep_first(projected, FACT_KEY, ARRIVAL_ORDER)
+def first_arrivals(projected: DataFrame, stored: bool = False) -> DataFrame:
+    """One row per fact key: the earliest in (landing_date, source_file, line_no).
+
+    ``stored`` says that the rows are many and cheap to read again.
+    """
+    return (keep_first_of_stored if stored else keep_first)(projected, FACT_KEY, ARRIVAL_ORDER)
 
 
 def unseen(candidates: DataFrame, stored_fact: DataFrame) -> DataFrame:
     """Candidates whose key is not among the stored facts.
 
-    The anti-join uses the key the candidates are already partitioned by, so only
-    the stored side is shuffled.
+    Candidates that are already partitioned by the key stay so, and only the stored side is shuffled.
     """
     return candidates.join(stored_fact.select(*FACT_KEY), list(FACT_KEY), "left_anti")
 

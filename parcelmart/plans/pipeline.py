@@ -29,6 +29,11 @@ def processed(spark: SparkSession, input_dir: str) -> DataFrame:
     return processed_rows(raw_events(spark, input_dir))
 
 
+def processed_to_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The same rows for a load of all days at once, which finds repeats in a pass of its own."""
+    return processed_rows(raw_events(spark, input_dir), stored=True)
+
+
 def new_warehouse(spark: SparkSession, input_dir: str, label: str = "star") -> Warehouse:
     """An empty-fact warehouse seeded with the stored hub and partner dimensions."""
     return Warehouse.create(
@@ -58,7 +63,7 @@ def loaded_warehouse(spark: SparkSession, input_dir: str) -> Warehouse:
         if wh.exists():
             return wh
     wh = new_warehouse(spark, input_dir)
-    wh.load(processed(spark, input_dir))
+    wh.load(processed_to_load(spark, input_dir))
     _BUILT[key] = wh.root
     return wh
 

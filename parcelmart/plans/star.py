@@ -28,7 +28,11 @@ from pyspark.sql import types as T
 
 from parcelmart import schemas as S
 from parcelmart.operators import checks, dimensions, facts
-from parcelmart.session import hadoop_fs, list_dir, new_work_dir, observed, path_exists
+from parcelmart.session import delete_own, hadoop_fs, list_dir, new_work_dir, observed, path_exists
+
+
+# From this many rows on, a load finds repeated keys in a pass of its own, so that the others need not be shuffled.
+MANY_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -284,10 +288,16 @@ class Warehouse:
         ``reread``, for rows that come straight from a columnar zone, they are not.
         """
         self.finish_replacement()
-        if not reread:
-            path = new_work_dir(self.spark, "to-load")
+        if reread:
+            return self._load_stored(processed, load_date, validate)
+        path = new_work_dir(self.spark, "to-load")
+        try:
             processed.write.parquet(path)
-            processed = self.spark.read.schema(processed.schema).parquet(path)
+            return self._load_stored(self.spark.read.schema(processed.schema).parquet(path), load_date, validate)
+        finally:
+            delete_own(self.spark, path)
+
+    def _load_stored(self, processed: DataFrame, load_date, validate: bool) -> LoadResult:
         incoming = dimensions.incoming_members(processed, checks.breaks_fact_rule(processed)).collect()
         known = self._known()
         new = [m for m in incoming if m.name is not None and m.name not in known[m.kind]]
@@ -310,7 +320,7 @@ class Warehouse:
             dimensions.calendar_rows(rows).write.mode("append").parquet(self._path("dim_date"))
         dates = [dt.date.fromisoformat(m.name) for m in incoming if m.kind == "date" and m.name is not None]
         offered = sum(m.rows for m in incoming if m.kind == "partner")
-        inserted = self._load_facts(processed, dates)
+        inserted = self._load_facts(processed, dates, offered)
         if inserted or new or moved:
             self.republish()
         return LoadResult(offered, inserted, tuple(dates))
@@ -328,20 +338,26 @@ class Warehouse:
         if partners:
             self.write_version("dim_partner", self.dim_partner().unionByName(added))
 
-    def _load_facts(self, processed: DataFrame, dates: list[dt.date]) -> int:
-        """Append the rows whose key is not stored, and return their number.
+    def _load_facts(self, processed: DataFrame, dates: list[dt.date], offered: int) -> int:
+        """Append those of the ``offered`` rows whose key is not stored, and return their number.
 
         Only the stored facts of ``dates``, the rows' event dates, are read.
         """
         counted = Observation(f"new_{uuid.uuid4().hex}")
-        arrivals = facts.first_arrivals(facts.with_typed_key(processed))
+        arrivals = facts.first_arrivals(facts.with_typed_key(processed), stored=offered >= MANY_ROWS)
+        unseen = facts.unseen(arrivals, self.fact().where(F.col("date_key").isin(dates))).select(*facts.LOADED_COLUMNS)
         staged = new_work_dir(self.spark, "new-facts")
-        unseen = facts.unseen(arrivals, self.fact().where(F.col("date_key").isin(dates)))
-        unseen.observe(counted, F.count("*").alias("rows")).write.parquet(staged)
-        if (observed(counted) or {}).get("rows") == 0:
-            return 0
+        try:
+            unseen.observe(counted, F.count("*").alias("rows")).write.parquet(staged)
+            if (observed(counted) or {}).get("rows") == 0:
+                return 0
+            return self._append_facts(self.spark.read.schema(unseen.schema).parquet(staged))
+        finally:
+            delete_own(self.spark, staged)
+
+    def _append_facts(self, staged: DataFrame) -> int:
         high = self.id_high_water()
-        rows, inserted = facts.with_event_ids(self.spark.read.schema(arrivals.schema).parquet(staged), high)
+        rows, inserted = facts.with_event_ids(staged, high)
         if inserted:
             # Reserved before the append, so that ids of a load that breaks off are never given again.
             self._reserve_ids(high + inserted)

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.operators.dedupe import keep_first
+from parcelmart.operators.dedupe import keep_first, keep_first_of_stored
 from parcelmart.operators.enrich import enrich
 from parcelmart.operators.quality import tag_reasons
 from parcelmart.schemas import EVENT_FIELDS, PROCESSED_COLUMNS, TEXT_KEY
@@ -27,22 +27,26 @@ from parcelmart.sources.zones import read_zone, write_days
 LINEAGE = ("landing_date", "source_file", "line_no", "event_time_text")
 
 
-def kept_rows(valid: DataFrame) -> DataFrame:
-    """First arrival of each exact-text (shipment_id, event_time, status) per landing day."""
-    return keep_first(valid, ("landing_date", *TEXT_KEY), ("source_file", "line_no"))
+def kept_rows(valid: DataFrame, stored: bool = False) -> DataFrame:
+    """First arrival of each exact-text (shipment_id, event_time, status) per landing day.
 
+    ``stored`` says that the rows are many and cheap to read again.
+    """
+    keep = keep_first_of_stored if stored else keep_first
+    return keep(valid, ("landing_date", *TEXT_KEY), ("source_file", "line_no"))
 
-def process(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(processed rows, quarantined rows) of raw events with arrival columns."""
+
+def process(raw: DataFrame, stored: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(processed rows, quarantined rows) of raw events with arrival columns; ``stored`` as in :func:`kept_rows`."""
     tagged = tag_reasons(raw)
     valid = tagged.filter(F.col("quarantine_reason") == "").drop("quarantine_reason")
     quarantined = tagged.filter(F.col("quarantine_reason") != "")
-    processed = enrich(kept_rows(valid)).select(*PROCESSED_COLUMNS, *LINEAGE)
+    processed = enrich(kept_rows(valid, stored)).select(*PROCESSED_COLUMNS, *LINEAGE)
     return processed, quarantined
 
 
-def processed_rows(raw: DataFrame) -> DataFrame:
-    return process(raw)[0]
+def processed_rows(raw: DataFrame, stored: bool = False) -> DataFrame:
+    return process(raw, stored)[0]
 
 
 @dataclass(frozen=True)
