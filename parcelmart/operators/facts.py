@@ -90,11 +90,12 @@ def unseen(candidates: DataFrame, stored_fact: DataFrame) -> DataFrame:
 def with_event_ids(new_rows: DataFrame, above: int) -> tuple[DataFrame, int]:
     """New rows numbered from ``above + 1`` without gaps, and how many there are.
 
-    ``new_rows`` is read from Parquet files.  A row's id follows from its file's
+    ``new_rows`` are those of Parquet files.  A row's id follows from its file's
     place among the files and its own place in the file, so every reading gives
     the same ids and no task holds more than its own rows.
     """
-    placed = new_rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # Files of different partition folders may share a name, so the whole path tells them apart.
+    placed = new_rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     files = sorted(placed.groupBy("_file").agg(F.count("*").alias("rows")).collect())  # one row per written file
     begins, total = [], 0
     for file in files:
