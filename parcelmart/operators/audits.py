@@ -130,23 +130,27 @@ def trace_rows(raw: DataFrame, fact: DataFrame) -> DataFrame:
     """What became of every raw row, and the fact that holds its event.
 
     ``outcome`` is quarantined, repeated (its text key came earlier that landing day), skipped (an earlier day or
-    spelling holds its typed key) or loaded.  Rows are compared with the first arrival of their key, found by
-    aggregation, so many copies of one row never meet in a task.
+    spelling holds its typed key) or loaded.  Valid rows are shuffled once, by their typed key, and each is compared
+    with the first arrival of its keys as the rows go by in order, so many copies of one row are never held together.
     """
     tagged = tag_reasons(raw).select("source_file", "line_no", "landing_date", *TEXT_KEY, "quarantine_reason")
+    valid = tagged.where("quarantine_reason = ''").select(
+        "source_file", "line_no", "landing_date", canonical_uuid("shipment_id").alias("_id"), parse_event_time("event_time").alias("_time"),
+        F.col("status").alias("_status"), F.col("shipment_id").alias("_id_text"), F.col("event_time").alias("_time_text"),
+    )
+    typed, text = ["_id", "_time", "_status"], ["landing_date", "_id_text", "_time_text"]
+    so_far = lambda keys, *order: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     place = F.struct("source_file", "line_no")
-    kept = tagged.where("quarantine_reason = ''").groupBy("quarantine_reason", "landing_date", *TEXT_KEY).agg(F.min(place).alias("_kept"))
-    typed = kept.withColumns({"_id": canonical_uuid("shipment_id"), "_time": parse_event_time("event_time"), "_status": F.col("status")})
-    loaded = typed.groupBy("_id", "_time", "_status").agg(F.min(F.struct("landing_date", "_kept")).alias("_first"))
-    facts = fact.select("event_id", *(F.col(c).alias(n) for c, n in zip(FACT_KEY, ("_id", "_time", "_status"))))
-    keys = typed.join(loaded.join(facts, ["_id", "_time", "_status"], "left"), ["_id", "_time", "_status"])
-    traced = tagged.join(keys, ["quarantine_reason", "landing_date", *TEXT_KEY], "left")
-    holder = F.col("_first._kept")
-    outcome = (
-        F.when(F.col("quarantine_reason") != "", "quarantined").when(place != F.col("_kept"), "repeated")
-        .when(place != holder, "skipped").otherwise("loaded")
+    # The typed key's window comes first: its shuffle also brings together the rows of each text key.
+    firsts = valid.withColumn("_holder", F.first(place).over(so_far(typed, "landing_date", "source_file", "line_no")))
+    firsts = firsts.withColumn("_kept", F.first(place).over(so_far(typed + text, "source_file", "line_no")))
+    facts = fact.select("event_id", *(F.col(c).alias(n) for c, n in zip(FACT_KEY, typed)))
+    outcome = F.when(place != F.col("_kept"), "repeated").when(place != F.col("_holder"), "skipped").otherwise("loaded")
+    traced = firsts.join(facts, typed, "left").select(
+        "source_file", "line_no", outcome.alias("outcome"), F.lit(None).cast("string").alias("quarantine_reason"), "event_id",
+        F.col("_holder.source_file").alias("loaded_source_file"), F.col("_holder.line_no").alias("loaded_line_no"),
     )
-    return traced.select(
-        "source_file", "line_no", outcome.alias("outcome"), F.nullif("quarantine_reason", F.lit("")).alias("quarantine_reason"), "event_id",
-        holder["source_file"].alias("loaded_source_file"), holder["line_no"].alias("loaded_line_no"),
+    invalid = tagged.where("quarantine_reason <> ''").select(
+        "source_file", "line_no", F.lit("quarantined").alias("outcome"), "quarantine_reason"
     )
+    return traced.unionByName(invalid, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """What jobs do differently once their tables are large."""
 
-from parcelmart.plans import pipeline, star
+from parcelmart.plans import jobs, pipeline, star
 from parcelmart.session import new_work_dir
 
 
@@ -17,3 +17,8 @@ def test_a_large_load_stores_its_new_facts_once(spark, small_dir, monkeypatch):
     assert len(set(ids)) == len(ids) == inserted > 0 and max(ids) <= wh.id_high_water()
     assert wh.load(spark.read.parquet(zone), reread=True).inserted == 0
     assert made == []
+
+
+def test_rows_are_shuffled_once_to_be_traced(spark, small_dir):
+    traced = jobs.trace_raw_rows(spark, small_dir)
+    assert traced._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2  # the rows and the facts
