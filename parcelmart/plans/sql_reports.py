@@ -51,12 +51,18 @@ def published_columns(spark: SparkSession, database: str) -> DataFrame:
 
 
 def compare_with_dataframes(spark: SparkSession, star: Star) -> DataFrame:
-    """One row per report: SQL rows, DataFrame rows, and whether they are the same bag."""
+    """One row per report: SQL rows, DataFrame rows, and whether they are the same bag.
+
+    Both sides of a report are counted row by row in one pass, so neither is computed twice.
+    """
     rows = []
     for name in REPORTS:
         by_sql = run_sql(spark, star, name)
         by_df = getattr(reports, name)(star)
-        by_df = by_df.select(*by_sql.columns)
-        same = by_sql.exceptAll(by_df).isEmpty() and by_df.exceptAll(by_sql).isEmpty()
-        rows.append((name, by_sql.count(), by_df.count(), same))
+        both = by_sql.select("*", F.lit(1).alias("_sql"), F.lit(0).alias("_df")).unionAll(
+            by_df.select(*by_sql.columns, F.lit(0).alias("_sql"), F.lit(1).alias("_df"))
+        )
+        times = both.groupBy(*by_sql.columns).agg(F.sum("_sql").alias("_sql"), F.sum("_df").alias("_df"))
+        sql_rows, df_rows, same = times.agg(F.sum("_sql"), F.sum("_df"), F.every(F.col("_sql") == F.col("_df"))).first()
+        rows.append((name, sql_rows or 0, df_rows or 0, same is not False))
     return spark.createDataFrame(rows, "report string, sql_rows bigint, dataframe_rows bigint, matches boolean")

@@ -1,6 +1,6 @@
 """What jobs do differently once their tables are large."""
 
-from parcelmart.plans import jobs, pipeline, star
+from parcelmart.plans import jobs, pipeline, reports, sql_reports, star
 from parcelmart.session import new_work_dir
 
 
@@ -22,3 +22,21 @@ def test_a_large_load_stores_its_new_facts_once(spark, small_dir, monkeypatch):
 def test_rows_are_shuffled_once_to_be_traced(spark, small_dir):
     traced = jobs.trace_raw_rows(spark, small_dir)
     assert traced._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2  # the rows and the facts
+
+
+def test_each_report_is_computed_once_to_be_compared(spark, small_dir, monkeypatch):
+    read, hourly = spark.sparkContext.accumulator(0), reports.hourly_volume
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def without_midnight(loaded):
+        hours = hourly(loaded).where("hour_of_day > 0")
+        return hours.mapInArrow(counted, hours.schema)
+
+    monkeypatch.setattr(sql_reports, "REPORTS", ("hourly_volume",))
+    monkeypatch.setattr(reports, "hourly_volume", without_midnight)
+    assert [tuple(r) for r in jobs.sql_over_star(spark, small_dir).collect()] == [("hourly_volume", 24, 23, False)]
+    assert read.value == 23
