@@ -1,7 +1,8 @@
 """What jobs do differently once their tables are large."""
 
-from parcelmart.plans import jobs, pipeline, reports, sql_reports, star
+from parcelmart.plans import jobs, pipeline, reports, sql_reports, star, transform
 from parcelmart.session import new_work_dir
+from tests.rows import DAY, quality_rows, raw_frame
 
 
 def test_a_large_load_stores_its_new_facts_once(spark, small_dir, monkeypatch):
@@ -40,3 +41,18 @@ def test_each_report_is_computed_once_to_be_compared(spark, small_dir, monkeypat
     monkeypatch.setattr(reports, "hourly_volume", without_midnight)
     assert [tuple(r) for r in jobs.sql_over_star(spark, small_dir).collect()] == [("hourly_volume", 24, 23, False)]
     assert read.value == 23
+
+
+def test_a_large_transform_equals_a_small_one_but_compares_only_repeated_keys(spark, monkeypatch):
+    raw, called, by_hash = raw_frame(spark, quality_rows()), [], transform.keep_first_of_stored
+
+    def run():
+        out, bad = new_work_dir(spark, "processed"), new_work_dir(spark, "quarantine")
+        result = transform.write_outputs(raw, out, bad, [DAY])
+        return result, sorted(map(str, transform.read_processed(spark, out).collect()))
+
+    monkeypatch.setattr(transform, "keep_first_of_stored", lambda *args: called.append(1) or by_hash(*args))
+    small = run()
+    assert not called
+    monkeypatch.setattr(transform, "MANY_ROWS", 1)
+    assert run() == small and called
