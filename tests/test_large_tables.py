@@ -1,5 +1,8 @@
 """What jobs do differently once their tables are large."""
 
+from pyspark.sql import functions as F
+
+from parcelmart.operators import facts
 from parcelmart.plans import jobs, pipeline, reports, sql_reports, star, transform
 from parcelmart.session import new_work_dir
 from tests.rows import DAY, quality_rows, raw_frame
@@ -56,3 +59,10 @@ def test_a_large_transform_equals_a_small_one_but_compares_only_repeated_keys(sp
     assert not called
     monkeypatch.setattr(transform, "MANY_ROWS", 1)
     assert run() == small and called
+
+
+def test_stored_keys_that_a_batch_does_not_repeat_are_not_shuffled(spark):
+    stored = spark.range(100).selectExpr("string(id) AS shipment_id", "timestamp_ntz'2024-01-05 10:00:00' AS event_time", "'AT_HUB' AS status")
+    found = facts.possible_matches(stored, F.broadcast(stored.where("shipment_id IN ('7', '8')").select(facts.key_hash())))
+    assert sorted(r.shipment_id for r in found.collect()) == ["7", "8"]
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
