@@ -1,12 +1,13 @@
 """Alerts about single shipments, from the processed zone read as a stream.
 
 As for the window jobs, run a query once after each landing day's transform
-(``windows.run_day``), so that a day is one micro-batch.
+(``windows.run_day``), so that a day is one micro-batch.  Silent shipments come out the same
+when several whole days make up one.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import io
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,12 +19,13 @@ from parcelmart.functions.keys import canonical_uuid
 from parcelmart.streaming.windows import DELAY
 
 FINAL_STATUSES = ("DELIVERED", "RETURNED_TO_ORIGIN")
-_EPOCH = dt.datetime(1970, 1, 1)
-_DAY = dt.timedelta(days=1)
+_FOLLOWED = ["shipment_id", "event_time", "status", "hub_code", "since", "reported", "ended"]
 
 ALERT = "shipment_id string, last_event_time timestamp_ntz, alert_date date, last_status string, hub_code string"
-# The latest scan, the landing day that brought it, and whether its silence was reported or the shipment has ended.
-_STATE = "last timestamp_ntz, status string, hub_code string, since date, reported boolean, ended boolean"
+# Shipments are followed in groups, as a call of Python for each shipment takes far longer than its work.
+GROUPS = 256
+# A group's shipments as a table: the latest scan, the landing day that brought it, and whether its silence was reported or the shipment has ended.
+_STATE = "shipments binary"
 
 
 # ------------------------------------------------------------- silent shipments
@@ -38,48 +40,71 @@ def silent_shipments(rows: DataFrame, hours: int = 72) -> DataFrame:
         canonical_uuid("shipment_id").alias("shipment_id"), "event_time", "status", "hub_code", "landing_date", "source_file", "line_no",
         F.date_add("landing_date", 1).cast("timestamp").alias("day_end"),
     )
+    grouped = scans.withColumn("group", F.pmod(F.xxhash64("shipment_id"), F.lit(GROUPS)))
     return (
-        scans.withWatermark("day_end", "0 seconds").groupBy("shipment_id")
-        .applyInPandasWithState(_follow(dt.timedelta(hours=hours)), ALERT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        grouped.withWatermark("day_end", "0 seconds").groupBy("group")
+        .applyInPandasWithState(_follow(pd.Timedelta(hours=hours)), ALERT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
 
 
-def _follow(limit: dt.timedelta):
-    def alert_day(last: dt.datetime, since: dt.date) -> dt.date:
-        """The first day whose end is more than the limit after the last scan, once that was known."""
-        return max((last + limit).date(), since)
+def _follow(limit: pd.Timedelta):
+    """What is done with a group; its steps are nested here so that they reach executors that lack this library."""
+    def latest_by_day(scans: pd.DataFrame) -> pd.DataFrame:
+        """Each shipment's latest scan of a landing day; of scans at one time, the greatest status and then the first arrival."""
+        scans = scans.assign(since=pd.to_datetime(scans.landing_date), ended=scans.status.isin(FINAL_STATUSES))
+        scans = scans.sort_values(["source_file", "line_no"], ascending=False)
+        scans = scans.sort_values(["shipment_id", "since", "event_time", "status"], na_position="first")
+        scans["ended"] = scans.groupby(["shipment_id", "since"]).ended.transform("any")
+        return scans.drop_duplicates(["shipment_id", "since"], keep="last").assign(reported=False)[_FOLLOWED]
+
+    def after(known: pd.DataFrame | None, scans: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        """The shipments after new scans, and those whose silence was ended by one of these scans before it was reported."""
+        steps = latest_by_day(scans).assign(day=lambda new: new.since)
+        if known is not None:
+            steps = pd.concat([known.assign(day=known.since), steps])
+        steps = steps.sort_values("shipment_id", kind="stable", ignore_index=True)  # what was known first, then day by day
+        of_shipment = steps.groupby("shipment_id")
+        latest = of_shipment.event_time.cummax()
+        newer = ~steps.shipment_id.duplicated() | (latest > latest.shift())
+        silence = newer.cumsum()
+        # A scan at the same time as the latest one takes its place if its status is greater.
+        rank = steps.status.rank(method="dense").fillna(0).where(steps.event_time == latest, -1)
+        best = rank.groupby(silence).cummax()
+        shown = pd.Series(steps.index, steps.index).where(newer | (best > best.shift())).ffill().astype(int)
+        now = steps.loc[shown, ["status", "hub_code"]].set_axis(steps.index).assign(
+            shipment_id=steps.shipment_id, event_time=latest, since=steps.since.where(newer).ffill(), ended=of_shipment.ended.cummax(),
+            reported=steps.reported.groupby(silence).cummax(),
+        )
+        missed = ~now.ended & ~now.reported & (alert_day(now) < of_shipment.day.shift(-1))
+        now["reported"] |= missed.groupby(silence).cummax()
+        return now[~now.shipment_id.duplicated(keep="last")][_FOLLOWED], now[missed & ~silence.where(missed).duplicated()]
+
+    def alert_day(shipments: pd.DataFrame) -> pd.Series:
+        """The first day whose end is more than the limit after the latest scan, once that was known."""
+        day = (shipments.event_time + limit).dt.normalize()
+        return day.where(day > shipments.since, shipments.since)
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, status, hub, since, reported, ended = state.get if state.exists else (None, None, None, None, False, False)
-        alerts = []
-
-        def report(before: dt.date | None) -> None:
-            nonlocal reported
-            if last and not reported and not ended and (before is None or alert_day(last, since) < before):
-                alerts.append((key[0], last, alert_day(last, since), status, hub))
-                reported = True
-
+        shipments = pd.read_feather(io.BytesIO(state.get[0])) if state.exists else None
+        watermark = max(state.getCurrentWatermarkMs(), 0)
         if state.hasTimedOut:
-            report(None)
+            silent = ~shipments.ended & ~shipments.reported & (shipments.event_time + limit < pd.Timestamp(watermark, unit="ms"))
+            alerts = shipments[silent]
+            shipments["reported"] |= silent
         else:
-            scans = pd.concat(batches)
-            # Within a day, the latest scan counts; of scans at one time, the greatest status and then the first arrival.
-            scans = scans.sort_values(["source_file", "line_no"]).sort_values("status", ascending=False, kind="stable")
-            for day, landed in sorted(scans.groupby("landing_date")):
-                report(day)
-                newest = landed.sort_values("event_time", kind="stable", ascending=False).iloc[0]
-                time = newest.event_time.to_pydatetime()
-                if last is None or time > last:
-                    last, status, hub, since, reported = time, newest.status, newest.hub_code, day, False
-                elif time == last and newest.status > status:
-                    status, hub = newest.status, newest.hub_code
-                ended = ended or bool(landed.status.isin(FINAL_STATUSES).any())
-        state.update((last, status, hub, since, reported, ended))
-        if not reported and not ended:
-            due = int((last + limit - _EPOCH) / dt.timedelta(milliseconds=1))
-            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["shipment_id", "last_event_time", "alert_date", "last_status", "hub_code"])
+            shipments, alerts = after(shipments, pd.concat(batches))
+        stored = io.BytesIO()
+        shipments.reset_index(drop=True).to_feather(stored)
+        state.update((stored.getvalue(),))
+        waiting = shipments.event_time[~shipments.ended & ~shipments.reported]
+        if len(waiting):
+            due = (waiting.min() + limit - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1)
+            state.setTimeoutTimestamp(max(int(due), watermark + 1))
+        if len(alerts):
+            yield pd.DataFrame({
+                "shipment_id": alerts.shipment_id, "last_event_time": alerts.event_time, "alert_date": alert_day(alerts).dt.date,
+                "last_status": alerts.status, "hub_code": alerts.hub_code,
+            })
 
     return run
 
