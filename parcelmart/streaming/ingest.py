@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelmart.plans.star import Warehouse
+from parcelmart.plans.star import MANY_ROWS, Warehouse
 from parcelmart.plans.transform import process
 from parcelmart.schemas import RAW_COLUMNS
 from parcelmart.sources.zones import read_zone
@@ -31,7 +31,7 @@ class IngestBatch:
     def __call__(self, batch_lines: DataFrame, batch_id: int) -> None:
         events = batch_events(batch_lines, self.records_carry_origin).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            processed, quarantined = process(events)
+            processed, quarantined = process(events, stored=events.count() >= MANY_ROWS)
             # Replaying a batch rewrites its own quarantine folder.
             quarantined.select(*RAW_COLUMNS, "quarantine_reason").write.mode("overwrite").parquet(
                 self.quarantine_folder(batch_id)

@@ -10,6 +10,7 @@ from parcelmart.plans.star import Warehouse
 from parcelmart.plans.transform import processed_rows
 from parcelmart.plans.upkeep import HubDailySummary
 from parcelmart.session import new_work_dir
+from parcelmart.streaming import ingest
 from tests.rows import DAY, raw_frame, uid
 
 HUBS = "hub_id int, hub_code string, hub_city string, region string, valid_from date, valid_to date, is_current boolean"
@@ -68,3 +69,15 @@ def test_a_summary_lists_only_the_dates_it_refreshes(spark, monkeypatch):
         summary.refresh(day, wh.load(scans(spark, day, numbers)).dates)
     monkeypatch.undo()
     assert [tuple(r) for r in summary.rows().collect()] == [(4, DAY, 5, 0, 0, 2, NEXT)]
+
+
+def test_a_large_batch_of_a_stream_compares_only_repeated_keys(spark, monkeypatch):
+    asked, process = [], ingest.process
+    monkeypatch.setattr(ingest, "process", lambda events, stored=False: asked.append(stored) or process(events, stored))
+    monkeypatch.setattr(ingest, "batch_events", lambda lines, origin: lines)
+    wh = warehouse(spark)
+    rows = [(uid(n % 6), "2024-01-05T10:00:00", "HUB_0", "CITY_0", "PARTNER_0", "AT_HUB", 1.0, None, DAY, "a.json", n) for n in range(9)]
+    for least in (1, 100):
+        monkeypatch.setattr(ingest, "MANY_ROWS", least)
+        ingest.IngestBatch(wh, new_work_dir(spark, "quarantine"))(raw_frame(spark, rows), 0)
+    assert asked == [True, False] and wh.fact().count() == 6
